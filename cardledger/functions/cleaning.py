@@ -75,14 +75,13 @@ def title_case(text: Column) -> Column:
     """Upper-case the first letter of each run of letters and lower-case the rest.
 
     Any character that is not a letter ends a word, so ``D'ÁVILA-SÁ`` becomes
-    ``D'Ávila-Sá``; accents are kept.
+    ``D'Ávila-Sá``; accents are kept.  Built from codegen-friendly expressions: a
+    space is put after every non-letter, `initcap` capitalises each
+    space-separated word, and the inserted spaces are taken out again (each one
+    directly follows its non-letter, so the pairs never overlap).
     """
-    runs = F.regexp_extract_all(text, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    fixed = F.transform(
-        runs,
-        lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
-    )
-    return F.when(text.isNotNull(), F.array_join(fixed, ""))
+    spaced = F.regexp_replace(text, r"(\P{L})", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
 
 
 def card_suffix(text: Column) -> Column:
@@ -108,9 +107,12 @@ def merchant_name(text: Column) -> Column:
 
 
 def number_text(text: Column) -> Column:
-    """Amount text with ',' read as the decimal mark; NULL unless it is a plain decimal number."""
+    """Amount text with ',' read as the decimal mark; NULL unless it is a plain decimal number.
+
+    The shape test also rejects '', '-', currency signs and thousands marks.
+    """
     dotted = F.translate(text, ",", ".")
-    return F.when(~text.isin("", "-") & dotted.rlike(_NUMBER_SHAPE), dotted)
+    return F.when(dotted.rlike(_NUMBER_SHAPE), dotted)
 
 
 def is_zero(number: Column) -> Column:
@@ -122,21 +124,17 @@ def parse_decimal(number: Column, scale: int) -> Column:
     """A validated number text rounded half away from zero to `scale` places.
 
     The result is wide (38 digits) so that a value too large for the warehouse
-    stays visible to the constraint checks instead of turning into NULL.  A number
-    beyond even that width is an error.
+    stays visible to the constraint checks instead of turning into NULL; only a
+    number of 10^36 or more, beyond that width, reads as unparseable.
     """
-    value = number.try_cast(f"decimal(38,{scale})")
-    return F.when(
-        number.isNotNull() & value.isNull(),
-        F.raise_error(F.concat(F.lit("amount out of range: "), number)),
-    ).otherwise(value)
+    return number.try_cast(f"decimal(38,{scale})")
 
 
 def narrow(value: Column, precision: int, scale: int, limit: int) -> Column:
     """Cast to the warehouse type, failing rather than returning NULL on overflow."""
     return F.when(
         F.abs(value) >= F.lit(limit),
-        F.raise_error(F.concat(F.lit("value too large for its type: "), value.cast("string"))),
+        F.raise_error(F.lit(f"value too large for decimal({precision},{scale})")),
     ).otherwise(value.cast(f"decimal({precision},{scale})"))
 
 

@@ -79,7 +79,7 @@ def stage(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
     cols = [e.alias(n) for n, e in exprs.items()]
     if keep_raw:
         cols += [F.col(c).alias("raw_" + c) for c in schemas.STATEMENT_LINE.fieldNames()]
-    staged = lines.select(*cols)
+    staged = spread(lines).select(*cols)
     return staged.withColumn(
         "motivo", reason(F.col("data"), F.col("valor_brl"), F.col("nome_titular"))
     )
@@ -98,19 +98,50 @@ def narrow_types(df: DataFrame) -> DataFrame:
 
 
 def kept(staged: DataFrame) -> DataFrame:
-    """Lines with a valid date and BRL amount, holder name or not."""
+    """Staged lines with a valid date and BRL amount, holder name or not."""
     return staged.filter(F.col("data").isNotNull() & F.col("valor_brl").isNotNull())
 
 
+def _keeps() -> Column:
+    """Raw-column test for a kept line: the same outcome as cleaning and checking.
+
+    Filtering on the raw columns before the cleaning projection lets Catalyst
+    skip the cleaning of every column a caller does not select.
+    """
+    date_ok = C.parse_date(_text("data_compra")).isNotNull()
+    return date_ok & C.number_text(_text("valor_brl_str")).isNotNull()
+
+
+def _has_holder() -> Column:
+    return _text("nome_titular").isNotNull()
+
+
+def _cleaned(lines: DataFrame) -> DataFrame:
+    exprs = clean_expressions()
+    return narrow_types(lines.select(*[exprs[c].alias(c) for c in CLEAN_COLUMNS]))
+
+
 def clean_transactions(lines: DataFrame) -> DataFrame:
     """Typed staging rows of every line with a valid date and amount; nothing de-duplicated."""
-    return narrow_types(kept(stage(lines))).select(*CLEAN_COLUMNS)
+    return _cleaned(spread(lines).filter(_keeps()))
 
 
 def loaded_lines(lines: DataFrame) -> DataFrame:
     """Typed rows of the lines that become facts: kept lines with a holder name."""
-    staged = stage(lines)
-    return narrow_types(staged.filter(F.col("motivo").isNull())).select(*CLEAN_COLUMNS)
+    return _cleaned(spread(lines).filter(_keeps() & _has_holder()))
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than the cluster has cores over all of them.
+
+    Cleaning is CPU-bound, so a landing table stored as a handful of row groups
+    would otherwise run on a handful of cores.  A large table already scans in
+    many partitions and is left alone.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
 
 
 def reject_counts(lines: DataFrame) -> DataFrame:

@@ -18,12 +18,13 @@ from cardledger.operators import clean, facts
 from cardledger.operators import dimensions as D
 from cardledger.plans import dashboard, load, reports, views
 from cardledger.session import scratch_path
-from cardledger.sources import landing, roundtrip
+from cardledger.sources import landing, roundtrip, staging
 from cardledger.sources.warehouse import QUARANTINE_TABLE, TABLES, Warehouse
 
 
 def _loaded(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.loaded_lines(landing.read_lines(spark, folder))
+    """The folder's loaded lines, cleaned once per session and shared by the reports."""
+    return staging.loaded_lines(spark, folder)
 
 
 # Cleaning steps, one row per landed line.
