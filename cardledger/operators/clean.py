@@ -138,6 +138,8 @@ def spread(lines: DataFrame) -> DataFrame:
     would otherwise run on a handful of cores.  A large table already scans in
     many partitions and is left alone.
     """
+    if lines.isStreaming:
+        return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() >= cores:
         return lines

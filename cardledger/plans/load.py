@@ -183,14 +183,19 @@ def run_load(
     incremental: bool = False,
     now: dt.datetime | None = None,
     broadcast_rows: int = BROADCAST_ROWS,
+    run_name: str | None = None,
 ) -> LoadResult:
-    """Load the landed lines (all files, or with `incremental` only unpublished ones)."""
+    """Load the landed lines (all files, or with `incremental` only unpublished ones).
+
+    `files` is the manifest of the landed files (arquivo, cabecalho, id_carga).
+    """
     clock = (lambda: now) if now is not None else dt.datetime.now
     started = clock()
     warehouse.create()
     run_id = next_run_id(files, state, warehouse)
     stored = stored_dimensions(state, warehouse)
-    run_name = "ETL_INCREMENTAL" if incremental else schemas.FULL_RUN_NAME
+    if run_name is None:
+        run_name = "ETL_INCREMENTAL" if incremental else schemas.FULL_RUN_NAME
 
     scope = files.select("arquivo")
     if incremental:
