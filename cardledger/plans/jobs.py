@@ -425,6 +425,13 @@ def view_latest_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return views.view_latest_transactions(_base(spark, folder))
 
 
+def view_card_month_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The card-by-month matrix over every month present (one small distinct aggregate finds them)."""
+    base = _base(spark, folder)
+    months = [r[0] for r in base.select(F.date_format("data", "yyyy-MM")).distinct().orderBy(1).collect()]
+    return views.view_card_month_matrix(base, months)
+
+
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Every panel for the empty selection from one shared base; one row per panel."""
     return dashboard.refresh_summary(dashboard.refresh(_loaded(spark, folder), views.Filters()))
