@@ -189,7 +189,7 @@ def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _kept(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.kept(clean.stage(landing.read_lines(spark, folder)))
+    return staging.kept_lines(spark, folder)
 
 
 def _stored(spark: SparkSession, folder: str) -> dict:
@@ -199,9 +199,8 @@ def _stored(spark: SparkSession, folder: str) -> dict:
 def _star(spark: SparkSession, folder: str) -> load.Star:
     land = landing.read_landing(spark, folder)
     state = landing.read_stored_state(spark, folder)
-    kept = load.stage_table(_kept(spark, folder), "kept")
     run_id = load.next_run_id(land.files, state, None)
-    return load.build_star(kept, load.stored_dimensions(state, None), run_id, 0, dt.datetime.now())
+    return load.build_star(_kept(spark, folder), load.stored_dimensions(state, None), run_id, 0, dt.datetime.now())
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,7 +288,7 @@ def _full_load(spark: SparkSession, folder: str, root: str | None = None):
     land = landing.read_landing(spark, folder)
     state = landing.read_stored_state(spark, folder)
     warehouse = Warehouse(spark, root or scratch_path(spark, "warehouse"))
-    return warehouse, load.run_load(spark, land.lines, land.files, state, warehouse)
+    return warehouse, load.run_load(spark, land.lines, land.files, state, warehouse, kept=_kept(spark, folder))
 
 
 def full_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,7 +339,7 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     land = landing.read_landing(spark, folder)
     state = landing.read_stored_state(spark, folder)
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    result = load.run_load(spark, land.lines, land.files, state, warehouse, incremental=True)
+    result = load.run_load(spark, land.lines, land.files, state, warehouse, incremental=True, kept=_kept(spark, folder))
     if result.per_file is None:
         return spark.createDataFrame(
             [], "arquivo string, registros_lidos bigint, registros_cargados bigint, registros_rejeitados bigint"

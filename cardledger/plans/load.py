@@ -184,10 +184,12 @@ def run_load(
     now: dt.datetime | None = None,
     broadcast_rows: int = BROADCAST_ROWS,
     run_name: str | None = None,
+    kept: DataFrame | None = None,
 ) -> LoadResult:
     """Load the landed lines (all files, or with `incremental` only unpublished ones).
 
     `files` is the manifest of the landed files (arquivo, cabecalho, id_carga).
+    `kept` may carry the already cleaned kept lines of `lines`, to skip cleaning.
     """
     clock = (lambda: now) if now is not None else dt.datetime.now
     started = clock()
@@ -201,6 +203,8 @@ def run_load(
     if incremental:
         scope = stage_table(files_to_load(files, state, warehouse), "scope")
         lines = lines.join(scope, lines["arquivo_origem"] == scope["arquivo"], "left_semi")
+        if kept is not None:
+            kept = kept.join(scope, kept["arquivo_origem"] == scope["arquivo"], "left_semi")
 
     note = None
     checked = files.join(scope, "arquivo", "left_semi") if incremental else files
@@ -212,7 +216,8 @@ def run_load(
     star = None
     counts = Row(lidos=0, rejeitados=0)
     if note is None:
-        kept = stage_table(clean.kept(clean.stage(lines)), "kept")
+        if kept is None:
+            kept = stage_table(clean.kept(clean.stage(lines)).drop("motivo"), "kept")
         star = build_star(kept, stored, run_id, _first_fact_id(warehouse), started, broadcast_rows)
         violations = star_violations(star).collect()
         if violations:

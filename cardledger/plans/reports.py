@@ -488,7 +488,7 @@ def approx_distinct_counts(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     One pass with fixed-size sketches per task, merged in the final aggregate:
     the cost does not grow with the number of distinct values.
     """
-    card = F.struct(*CARD)
+    card = F.xxhash64(*CARD)
     agg = lines.agg(
         F.approx_count_distinct(card, rsd).alias("cartoes"),
         F.approx_count_distinct("nome_titular", rsd).alias("titulares"),

@@ -1,10 +1,10 @@
-"""Cleaned lines written once per session and landing folder, then shared by every report.
+"""Cleaned lines written once per session and landing folder, then shared by every job.
 
 Cleaning statement text (trimming, parsing dates and amounts, title-casing
-names) is the expensive, CPU-bound part of every report.  The first report on a
-folder writes the loaded lines as typed Parquet under the session's checkpoint
-folder, sorted by purchase date within each file so date filters skip row
-groups; later reports scan only the typed columns they use.  The stored copy is
+names) is the expensive, CPU-bound part of every report and load.  The first job
+on a folder writes the kept lines as typed Parquet under the session's
+checkpoint folder, sorted by purchase date within each file so date filters skip
+row groups; later jobs scan only the typed columns they use.  The stored copy is
 keyed by the folder's path, size and modification time, so new landings
 invalidate it.
 """
@@ -28,14 +28,24 @@ def _fingerprint(spark: SparkSession, path: str) -> tuple:
     return (summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime())
 
 
-def loaded_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's loaded lines from the session's stored copy, writing it on first use."""
+def kept_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's kept lines (valid date and amount, holder name or not), stored on first use.
+
+    Money and rate keep their wide parsed types so the load's constraint checks
+    still see values too large for the warehouse.
+    """
     source = f"{folder.rstrip('/')}/fatura_linhas.parquet"
     key = (spark.sparkContext.applicationId, source, _fingerprint(spark, source))
     path = _STORED.get(key)
     if path is None:
-        path = scratch_path(spark, "loaded-lines")
-        lines = clean.loaded_lines(landing.read_lines(spark, folder))
-        lines.sortWithinPartitions("data").write.parquet(path)
+        path = scratch_path(spark, "kept-lines")
+        kept = clean.kept(clean.stage(landing.read_lines(spark, folder))).drop("motivo")
+        kept.sortWithinPartitions("data").write.parquet(path)
         _STORED[key] = path
     return spark.read.parquet(path)
+
+
+def loaded_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's loaded lines (kept lines with a holder name) in the warehouse types."""
+    kept = kept_lines(spark, folder)
+    return clean.narrow_types(kept.filter(kept["nome_titular"].isNotNull())).select(*clean.CLEAN_COLUMNS)
