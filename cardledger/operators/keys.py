@@ -97,3 +97,48 @@ def salted_lookup(fact: DataFrame, members: DataFrame, keys: Sequence[str], id_c
         .drop("_hot")
     )
     return tagged.join(spread, [*keys, "_salt"], "left").drop("_salt", "_hot")
+
+
+def rank_desc(
+    df: DataFrame, group_cols: Sequence[str], value_col: str, rank_col: str, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Add `rank_col` = rank() within `group_cols` by `value_col` descending, NULL ranking first.
+
+    Same result as a window partitioned by the groups, without putting a whole
+    group in one task: the rows are first reduced to one row per (group, value)
+    with its count, those are range-partitioned and sorted in rank order (equal
+    keys always share a partition), each row counts the rows ahead of it inside
+    its partition, and the totals of earlier partitions (one row per partition
+    and group) complete the count.  The ranks are then looked up by (group,
+    value), splitting values shared by very many rows over several tasks.
+    """
+    groups = list(group_cols)
+    missing = F.col(value_col).isNull()
+    keyed = df.withColumns({"_has": ~missing, "_val": F.coalesce(F.col(value_col), F.lit(0))})
+    order = [*groups, F.col("_has").asc(), F.col("_val").desc()]
+    per_value = keyed.groupBy(*groups, "_has", "_val").agg(F.count(F.lit(1)).alias("_n"))
+    ordered = per_value.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = materialize(ordered.withColumn("_part", F.spark_partition_id()))
+    ahead_here = F.coalesce(
+        F.sum("_n").over(
+            Window.partitionBy("_part", *groups)
+            .orderBy(F.col("_has").asc(), F.col("_val").desc())
+            .rowsBetween(Window.unboundedPreceding, -1)
+        ),
+        F.lit(0),
+    )
+    sizes = ordered.groupBy("_part", *groups).agg(F.sum("_n").alias("_size"))
+    earlier = sizes.select(
+        "_part",
+        *groups,
+        F.coalesce(
+            F.sum("_size").over(Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_earlier"),
+    )
+    ranks = (
+        ordered.withColumn("_ahead", ahead_here)
+        .join(F.broadcast(earlier), ["_part", *groups])
+        .select(*groups, "_has", "_val", (F.lit(1) + F.col("_earlier") + F.col("_ahead")).cast("int").alias(rank_col))
+    )
+    return lookup(keyed, ranks, [*groups, "_has", "_val"], rank_col, broadcast_rows).drop("_has", "_val")

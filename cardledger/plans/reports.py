@@ -8,7 +8,7 @@ fact joined to its dimensions; both give the same rows.
 Scale notes: each report is a grouping with partial (map-side) aggregation, so a
 merchant or card that holds a large share of all lines is reduced to one row per
 task before the shuffle.  Windows only ever run over grouped results whose size
-is bounded by months, categories or holders-per-month, never over raw lines.
+is bounded by months or categories, never over raw lines or holders.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions import calendar as cal
 from cardledger.functions import money as M
+from cardledger.operators.keys import rank_desc
 
 CARD = ("nome_titular", "final_cartao")
 
@@ -227,18 +228,18 @@ def card_kpis(lines: DataFrame) -> DataFrame:
 def holder_monthly_rank(lines: DataFrame) -> DataFrame:
     """Rank holders within each purchase month by purchases; no purchases ranks first.
 
-    The window is partitioned by month over one row per (month, holder).
+    Ties share a rank and the next rank skips.  A month can hold very many
+    holders, so the rank is not a window partitioned by month (one task per
+    month) but `keys.rank_desc`, which spreads each month over many tasks.
     """
     by_holder = (
         _with_month(lines)
         .groupBy("ano", "mes", "nome_titular")
         .agg(_money(M.sum_if(_purchase(), _brl()), "total_compras_brl"))
     )
-    rank = F.rank().over(
-        Window.partitionBy("ano", "mes").orderBy(F.col("total_compras_brl").desc_nulls_first())
-    )
+    ranked = rank_desc(by_holder, ["ano", "mes"], "total_compras_brl", "ranking_mes")
     return (
-        by_holder.select("ano", "mes", _month_name(), "nome_titular", "total_compras_brl", rank.alias("ranking_mes"))
+        ranked.select("ano", "mes", _month_name(), "nome_titular", "total_compras_brl", "ranking_mes")
         .orderBy("ano", "mes", "ranking_mes", "nome_titular")
     )
 

@@ -40,3 +40,15 @@ def test_salted_lookup_matches_broadcast_lookup_on_a_hot_key(spark):
 
     assert key(salted) == key(broadcast)
     assert salted.count() == len(rows)
+
+
+def test_rank_desc_matches_a_window_with_ties_and_nulls(spark):
+    from pyspark.sql import Window
+
+    # Invented totals: ties, NULLs and one value shared by many rows.
+    rows = [(m, f"h{i}", None if i % 7 == 0 else float((i * 37) % 11)) for m in (1, 2) for i in range(300)]
+    rows += [(1, f"x{i}", 5.0) for i in range(400)]
+    df = spark.createDataFrame(rows, "mes int, nome string, total double")
+    expected = df.withColumn("r", F.rank().over(Window.partitionBy("mes").orderBy(F.col("total").desc_nulls_first())))
+    got = keys.rank_desc(df, ["mes"], "total", "r", broadcast_rows=1)
+    assert sorted(map(tuple, got.select("mes", "nome", "r").collect())) == sorted(map(tuple, expected.select("mes", "nome", "r").collect()))
