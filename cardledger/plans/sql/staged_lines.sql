@@ -2,6 +2,15 @@
 tokens AS (
     SELECT
         arquivo_origem,
+        data_compra AS raw_data_compra,
+        nome_titular AS raw_nome_titular,
+        final_cartao AS raw_final_cartao,
+        categoria AS raw_categoria,
+        descricao AS raw_descricao,
+        parcela_texto AS raw_parcela_texto,
+        valor_usd_str AS raw_valor_usd_str,
+        cotacao_str AS raw_cotacao_str,
+        valor_brl_str AS raw_valor_brl_str,
         CASE WHEN data_compra IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE data_compra END AS data_compra,
         CASE WHEN nome_titular IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE nome_titular END AS nome_titular,
         CASE WHEN final_cartao IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE final_cartao END AS final_cartao,
@@ -16,6 +25,15 @@ tokens AS (
 trimmed AS (
     SELECT
         arquivo_origem,
+        raw_data_compra,
+        raw_nome_titular,
+        raw_final_cartao,
+        raw_categoria,
+        raw_descricao,
+        raw_parcela_texto,
+        raw_valor_usd_str,
+        raw_cotacao_str,
+        raw_valor_brl_str,
         regexp_replace(data_compra, '^[\s\x0b\x1c-\x1f\x85\p{Z}]+|[\s\x0b\x1c-\x1f\x85\p{Z}]+$', '', 'g') AS data_compra,
         regexp_replace(nome_titular, '^[\s\x0b\x1c-\x1f\x85\p{Z}]+|[\s\x0b\x1c-\x1f\x85\p{Z}]+$', '', 'g') AS nome_titular,
         regexp_replace(final_cartao, '^[\s\x0b\x1c-\x1f\x85\p{Z}]+|[\s\x0b\x1c-\x1f\x85\p{Z}]+$', '', 'g') AS final_cartao,
@@ -30,6 +48,15 @@ trimmed AS (
 staged_lines AS (
     SELECT
         arquivo_origem,
+        raw_data_compra,
+        raw_nome_titular,
+        raw_final_cartao,
+        raw_categoria,
+        raw_descricao,
+        raw_parcela_texto,
+        raw_valor_usd_str,
+        raw_cotacao_str,
+        raw_valor_brl_str,
         CASE WHEN regexp_full_match(data_compra, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
              THEN TRY_CAST(split_part(data_compra, '/', 3) || '-' || lpad(split_part(data_compra, '/', 2), 2, '0') || '-' || lpad(split_part(data_compra, '/', 1), 2, '0') AS DATE)
         END AS data,
