@@ -274,11 +274,17 @@ def check_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs a full load and reads back the quarantine table it wrote."""
-    warehouse, result = _full_load(spark, folder)
-    if result.status == "ERRO":
-        return clean.quarantine(landing.read_lines(spark, folder))
-    return warehouse.published(QUARANTINE_TABLE, [result.run_id]).drop("id_carga")
+    """Writes every line that yields no fact to the quarantine table and reads it back.
+
+    The lines are written as their own run's partition of a new warehouse's
+    quarantine table; a full load writes the same rows as part of its run.
+    """
+    land = landing.read_landing(spark, folder)
+    state = landing.read_stored_state(spark, folder)
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    run_id = load.next_run_id(land.files, state, warehouse)
+    warehouse.write(QUARANTINE_TABLE, clean.quarantine(land.lines), run_id)
+    return warehouse.raw(QUARANTINE_TABLE).filter(F.col("id_carga") == run_id).drop("id_carga")
 
 
 # Load runs into a new warehouse folder on top of the stored state.
