@@ -483,11 +483,13 @@ def executive_summary(lines: DataFrame) -> DataFrame:
     return agg.select(F.inline(F.array(*pairs)))
 
 
-def approx_distinct_counts(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_counts(lines: DataFrame, rsd: float = 0.015) -> DataFrame:
     """HyperLogLog++ estimates of distinct cards, holders, categories and merchants.
 
     One pass with fixed-size sketches per task, merged in the final aggregate:
-    the cost does not grow with the number of distinct values.
+    the cost does not grow with the number of distinct values.  The default
+    relative standard deviation of 1.5% (2^13 registers) keeps a 5% error more
+    than four standard deviations away; halving it would quadruple the sketch.
     """
     card = F.xxhash64(*CARD)
     agg = lines.agg(

@@ -27,3 +27,17 @@ def test_scan_reads_only_the_columns_used(spark, data_dir):
     plan = reports.refunds_by_category(lines)._jdf.queryExecution().executedPlan().toString()
     read = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "descricao" not in read and "valor_usd_str" not in read and "parcela_texto" not in read
+
+
+def test_approximate_distinct_counts_lie_within_five_percent(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    lines = clean.loaded_lines(landing.read_lines(spark, os.path.join(data_dir, "sf0.01")))
+    exact = lines.agg(
+        F.count_distinct(F.struct("nome_titular", "final_cartao")).alias("cartoes"),
+        F.count_distinct("nome_titular").alias("titulares"),
+        F.count_distinct("nome_categoria").alias("categorias"),
+        F.count_distinct("nome_estabelecimento").alias("estabelecimentos"),
+    ).first().asDict()
+    for row in reports.approx_distinct_counts(lines).collect():
+        assert abs(row.estimativa - exact[row.medida]) <= 0.05 * exact[row.medida]
