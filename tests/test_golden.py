@@ -158,3 +158,19 @@ def test_invalid_header_fails_the_load(spark, scratch):
     result = load.run_load(spark, lines, manifest(spark, folder), empty_state(spark), warehouse, now=NOW)
     assert result.status == "ERRO"
     assert warehouse.published("fato_transacao").count() == 0
+
+
+def test_shuffle_lookups_give_the_same_facts_as_broadcast(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    statements.write_golden(folder)
+    lines = statement_files.read_statement_files(spark, folder)
+    facts = []
+    for name, limit in (("broadcast", 1_000_000), ("salted", 1)):
+        warehouse = Warehouse(spark, os.path.join(scratch, name))
+        result = load.run_load(spark, lines, manifest(spark, folder), empty_state(spark), warehouse, now=NOW, broadcast_rows=limit)
+        assert result.status == "SUCESSO"
+        rows = load.published_facts(warehouse).select(
+            "data", "nome_titular", "final_cartao", "nome_categoria", "nome_estabelecimento", "valor_brl"
+        )
+        facts.append(sorted(tuple(r) for r in rows.collect()))
+    assert facts[0] == facts[1] and len(facts[0]) == 8
