@@ -93,6 +93,16 @@ class Warehouse:
         runs = self.published_runs() if runs is None else runs
         return self.raw(table).filter(F.col(RUN).isin(*runs)) if runs else self.raw(table).limit(0)
 
+    def register_views(self, prefix: str = "dw_") -> list[str]:
+        """Expose every table's published rows as a temporary view (`dw_fato_transacao`, ...) for SQL."""
+        runs = self.published_runs()
+        names = []
+        for table in TABLES:
+            rows = self.log() if table == "meta_carga" else self.published(table, runs)
+            rows.createOrReplaceTempView(prefix + table)
+            names.append(prefix + table)
+        return names
+
     def max_run_id(self) -> int:
         value = self.log().agg(F.max(RUN)).first()[0]
         return int(value) if value is not None else 0

@@ -174,3 +174,13 @@ def test_shuffle_lookups_give_the_same_facts_as_broadcast(spark, scratch):
         )
         facts.append(sorted(tuple(r) for r in rows.collect()))
     assert facts[0] == facts[1] and len(facts[0]) == 8
+
+
+def test_published_tables_as_sql_views(spark, golden):
+    _, _, warehouse, _ = golden
+    warehouse.register_views()
+    total = spark.sql(
+        "SELECT count(*) AS n FROM dw_fato_transacao f JOIN dw_dim_titular t ON f.id_titular = t.id_titular"
+    ).first().n
+    assert total == 8
+    assert spark.sql("SELECT status FROM dw_meta_carga").first().status == "SUCESSO"
