@@ -184,3 +184,14 @@ def test_published_tables_as_sql_views(spark, golden):
     ).first().n
     assert total == 8
     assert spark.sql("SELECT status FROM dw_meta_carga").first().status == "SUCESSO"
+
+
+def test_lines_with_extra_fields_are_reported(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    statements.write(folder, "Fatura_2025-03-20.csv", statements.MARCH[:2] + [statements.MARCH[2] + ";99", "07/03/2025;ANA LIMA;1234"])
+    extra = statement_files.lines_with_extra_fields(spark, folder).collect()
+    assert [r.linha for r in extra] == [statements.MARCH[2] + ";99"]
+    with pytest.raises(ValueError):
+        statement_files.check_statement_files(spark, folder)
+    statements.write_golden(os.path.join(scratch, "clean"))
+    statement_files.check_statement_files(spark, os.path.join(scratch, "clean"))
