@@ -195,3 +195,14 @@ def test_lines_with_extra_fields_are_reported(spark, scratch):
         statement_files.check_statement_files(spark, folder)
     statements.write_golden(os.path.join(scratch, "clean"))
     statement_files.check_statement_files(spark, os.path.join(scratch, "clean"))
+
+
+def test_invalid_utf8_is_reported(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    statements.write(folder, "Fatura_2025-03-20.csv", statements.MARCH[:2])
+    # A made-up line whose merchant holds a byte that is not UTF-8.
+    with open(os.path.join(folder, "Fatura_2025-03-20.csv"), "ab") as fh:
+        fh.write(b"08/03/2025;ANA LIMA;1234;Lazer;CAF\xc9 SOL;\xc3\x9anica;0;0;9.00\n")
+    assert statement_files.lines_with_invalid_text(spark, folder).count() == 1
+    with pytest.raises(ValueError):
+        statement_files.check_statement_files(spark, folder)
