@@ -63,5 +63,8 @@ def test_kpi_cards_text(lines):
 
 def test_refresh_draws_every_panel_from_one_base(lines):
     panels = dashboard.refresh(lines, views.Filters(categories=("Restaurante",)))
-    assert set(panels) >= {"view_kpis", "view_top_categories", "view_monthly", "view_kpi_cards"}
-    assert panels["view_kpis"].first().qtd_transacoes == lines.filter(F.col("nome_categoria") == "Restaurante").count()
+    assert set(panels.views) >= {"view_kpis", "view_top_categories", "view_monthly", "view_kpi_cards"}
+    assert panels.views["view_kpis"].first().qtd_transacoes == lines.filter(F.col("nome_categoria") == "Restaurante").count()
+    assert panels.base.is_cached
+    panels.release()
+    assert not panels.base.is_cached
