@@ -27,6 +27,7 @@ from cardledger.operators import dimensions as D
 from cardledger.operators import facts, quality
 from cardledger.operators.keys import BROADCAST_ROWS
 from cardledger.session import scratch_path
+from cardledger.sources import statement_files
 from cardledger.sources.landing import StoredState, check_headers
 from cardledger.sources.warehouse import CLAIMS_TABLE, QUARANTINE_TABLE, RUN, Warehouse
 
@@ -338,3 +339,36 @@ def published_facts(warehouse: Warehouse, state: StoredState | None = None) -> D
         .join(F.broadcast(categories), "id_categoria")
         .join(merchants, "id_estabelecimento")
     )
+
+
+def empty_state(spark: SparkSession) -> StoredState:
+    """No stored members and no earlier runs: the state of a new warehouse."""
+    return StoredState(
+        holders=spark.createDataFrame([], schemas.STORED_HOLDERS),
+        categories=spark.createDataFrame([], schemas.STORED_CATEGORIES),
+        merchants=spark.createDataFrame([], schemas.STORED_MERCHANTS),
+        loads=spark.createDataFrame([], schemas.LOAD_LOG),
+    )
+
+
+def run_statement_folder(
+    spark: SparkSession,
+    csv_dir: str,
+    warehouse: Warehouse,
+    state: StoredState | None = None,
+    incremental: bool = False,
+    now: dt.datetime | None = None,
+) -> LoadResult:
+    """Extract, clean and load every `Fatura_*.csv` in `csv_dir` into `warehouse`.
+
+    The files' lines are first checked for extra fields and invalid UTF-8 (an
+    error, before anything is written); their headers are checked by the load.
+    Stored members and earlier runs come from `warehouse` itself, plus `state`
+    when the warehouse continues one kept elsewhere.
+    """
+    statement_files.check_statement_files(spark, csv_dir)
+    lines = statement_files.read_statement_files(spark, csv_dir)
+    files = statement_files.statement_manifest(spark, csv_dir).withColumn("id_carga", F.lit(None).cast("long"))
+    return run_load(
+        spark, lines, files, state if state is not None else empty_state(spark), warehouse, incremental=incremental, now=now
+    )

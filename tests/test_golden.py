@@ -206,3 +206,14 @@ def test_invalid_utf8_is_reported(spark, scratch):
     assert statement_files.lines_with_invalid_text(spark, folder).count() == 1
     with pytest.raises(ValueError):
         statement_files.check_statement_files(spark, folder)
+
+
+def test_statement_folder_pipeline_and_safe_rerun(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    statements.write_golden(folder)
+    warehouse = Warehouse(spark, os.path.join(scratch, "warehouse"))
+    first = load.run_statement_folder(spark, folder, warehouse, now=NOW)
+    assert first.status == "SUCESSO" and first.audit.registros_cargados == 8
+    again = load.run_statement_folder(spark, folder, warehouse, incremental=True, now=NOW)
+    assert again.per_file.count() == 0
+    assert warehouse.published("fato_transacao").count() == 8
