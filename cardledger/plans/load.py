@@ -194,7 +194,6 @@ def run_load(
     """
     clock = (lambda: now) if now is not None else dt.datetime.now
     started = clock()
-    warehouse.create()
     run_id = next_run_id(files, state, warehouse)
     stored = stored_dimensions(state, warehouse)
     if run_name is None:
