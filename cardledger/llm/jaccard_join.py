@@ -31,26 +31,37 @@ def _sketch(elements: np.ndarray) -> list[int]:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
-def _features(percent: int, words: int):
+def _node(elements: np.ndarray) -> int:
+    """One number for a set, the same for equal sets and zero for none."""
+    return int(np.sum(mix(elements + np.uint64(1))).view(np.int64)) if len(elements) else 0
+
+
+def _features(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in batches:
             for rows in pieces(batch.column(1)):
                 ids, texts = (c.slice(rows.start, rows.stop - rows.start) for c in batch.columns)
-                sizes, nodes, sketches, keys = [], [], [], []
-                for s in shingle_sets(texts, words):
-                    node = int(np.sum(mix(s + np.uint64(1))).view(np.int64)) if len(s) else 0
-                    fresh = len(s) > 0 and node not in seen  # equal sets have equal keys: once in a task is enough
-                    seen.add(node)
-                    sizes.append(len(s))
-                    nodes.append(node)
-                    sketches.append(_sketch(s))
-                    keys.append(segments.keys(s, percent) if fresh else s[:0])
-                ends = np.concatenate(([0], np.cumsum([len(k) for k in keys])))
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys).view(np.int64)))
-                parts = [pa.array(p, pa.int64()) for p in zip(*sketches, strict=True)]
-                columns = [ids, pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), *parts, lists]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "node", *SKETCH, "keys"])
+                found = [(len(s), _node(s), *_sketch(s)) for s in shingle_sets(texts, words)]
+                columns = [pa.array(c, pa.int64()) for c in zip(*found, strict=True)]
+                yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "size", "node", *SKETCH])
+
+    return run
+
+
+def _keys(percent: int, words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = {0}
+        for batch in batches:
+            for rows in pieces(batch.column(1)):
+                ids, texts = (c.slice(rows.start, rows.stop - rows.start) for c in batch.columns)
+                fresh, keys = [], [np.zeros(0, np.uint64)]
+                for i, s in enumerate(shingle_sets(texts, words)):
+                    if (node := _node(s)) not in seen:  # equal sets have equal keys: once in a task is enough
+                        seen.add(node)
+                        fresh.append(i)
+                        keys.append(segments.keys(s, percent))
+                owners = np.repeat(np.array(fresh, np.int64), [len(k) for k in keys[1:]])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), ids.take(pa.array(owners))], ["key", "doc_id"])
 
     return run
 
@@ -60,7 +71,7 @@ def _sets(words: int):
         for batch in batches:
             for rows in pieces(batch.column(0)):
                 found = list(shingle_sets(batch.column(0).slice(rows.start, rows.stop - rows.start), words))
-                nodes = [int(np.sum(mix(s + np.uint64(1))).view(np.int64)) if len(s) else 0 for s in found]
+                nodes = [_node(s) for s in found]
                 ends = np.concatenate(([0], np.cumsum([len(s) for s in found])))
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found).view(np.int64)))
                 yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), lists], ["node", "elements"])
@@ -100,14 +111,15 @@ def link_documents(documents: DataFrame, percent: int = 80, words: int = 5) -> D
     any have an id, else null. Rows that share a doc_id count as one document in the groups.
     """
     source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = f"doc_id long, size long, node long, {', '.join(f'{p} long' for p in SKETCH)}, keys array<long>"
-    features = materialize(source.mapInArrow(_features(percent, words), schema))
-    nodes = materialize(
-        features.filter("size > 0").groupBy("node").agg(F.min("doc_id").alias("first_doc"), *[F.min(c).alias(c) for c in ("size", *SKETCH)])
-    )
-    keyed = features.select("node", F.explode("keys").alias("key"))
-    met = keyed.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).filter("lo <> hi").select("key")
-    shared = materialize(keyed.join(met, "key", "left_semi").distinct().join(nodes.filter("first_doc IS NOT NULL"), "node"))
+    schema = f"doc_id long, size long, node long, {', '.join(f'{p} long' for p in SKETCH)}"
+    features = materialize(source.mapInArrow(_features(words), schema))
+    described = features.filter("size > 0").groupBy("node")
+    nodes = materialize(described.agg(F.min("doc_id").alias("first_doc"), *[F.min(c).alias(c) for c in ("size", *SKETCH)]))
+    # Keys outnumber the documents by far and most occur once. They are derived again where needed rather than stored.
+    keyed = source.filter("doc_id IS NOT NULL").mapInArrow(_keys(percent, words), "key long, doc_id long")
+    met = keyed.groupBy("key").count().filter("count > 1").select("key")
+    shared = keyed.join(met, "key", "left_semi").join(features.select("doc_id", "node"), "doc_id").select("key", "node").distinct()
+    shared = materialize(shared.join(nodes, "node"))
 
     wanted = nodes.join(shared.select("node").distinct(), "node", "left_semi").select(F.col("first_doc").alias("doc_id"))
     texts = source.join(wanted, "doc_id", "left_semi").select("text")
