@@ -2,7 +2,7 @@
 
 Two documents are linked when the Jaccard similarity of their shingle sets reaches a percentage. Candidates come from
 partition keys that every similar pair shares (see ``segments``), and each is verified on the whole sets. Equal sets are
-one node throughout, so exact copies cost no pairs. Within a key, nodes are first linked to its least node only; after
+one node throughout, so exact copies cost no pairs. Within a key, nodes are first linked to its most central node only; after
 those links have formed groups, pairs are formed just between different groups and only where sizes and a parity
 sketch, which bounds the difference of two sets from below, allow a link.
 """
@@ -132,7 +132,11 @@ def link_documents(documents: DataFrame, percent: int = 80, words: int = 5) -> D
     texts = source.join(_light(wanted.distinct()), "doc_id", "left_semi").select("text")
     sets = materialize(texts.mapInArrow(_sets(words), "node long, elements array<long>"))
 
-    hubs = shared.groupBy("key").agg(F.min_by(F.struct("node", "first_doc", "size", *SKETCH), "node").alias("hub")).select("key", "hub.*")
+    # The hub of a key is its node that meets most others anywhere: the likely original of a group of edited copies.
+    crowds = shared.groupBy("key").agg(F.count("*").alias("crowd"))
+    central = shared.join(crowds, "key").groupBy("node").agg(F.sum("crowd").alias("meets"))
+    hub = F.max_by(F.struct("node", "first_doc", "size", *SKETCH), F.struct("meets", "node")).alias("hub")
+    hubs = shared.join(central, "node").groupBy("key").agg(hub).select("key", "hub.*")
     stars = shared.alias("x").join(hubs.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.node") != F.col("y.node")) & _may_link(percent))
     links = materialize(_verified(_pairs(stars), sets, percent))
 
