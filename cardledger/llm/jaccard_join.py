@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from cardledger.llm import segments
 from cardledger.llm.graph import components
+from cardledger.llm.tables import light
 from cardledger.llm.words import mix, pieces, shingle_sets
 from cardledger.session import materialize
 
-BROADCAST_ROWS = 500_000
 SKETCH = ("p0", "p1", "p2", "p3")
 _SKETCH_SALT = np.uint64(0x5851F42D4C957F2D)
 
@@ -80,12 +80,6 @@ def _sets(words: int):
     return run
 
 
-def _light(rows: DataFrame) -> DataFrame:
-    """Written rows, to be sent to every task if they are at most BROADCAST_ROWS (of a few numbers each), else shuffled."""
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def _may_link(percent: int) -> Column:
     """Whether sizes and sketches of nodes x and y leave room for enough common elements; never false for a link."""
     total = F.col("x.size") + F.col("y.size")
@@ -100,7 +94,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     right = sets.select(F.col("node").alias("y_node"), F.col("elements").alias("y_set"))
     common = F.size(F.array_intersect("x_set", "y_set"))
     union = F.size("x_set") + F.size("y_set") - F.col("common")
-    both = left.join(_light(pairs), "x_node").join(right, "y_node").withColumn("common", common)
+    both = left.join(light(pairs), "x_node").join(right, "y_node").withColumn("common", common)
     return both.filter(100 * F.col("common") >= percent * union).select("a", "b").distinct()
 
 
@@ -129,7 +123,7 @@ def link_documents(documents: DataFrame, percent: int = 80, words: int = 5) -> D
     shared = materialize(shared.join(nodes, "node"))
 
     wanted = nodes.join(shared.select("node").distinct(), "node", "left_semi").select(F.col("first_doc").alias("doc_id"))
-    texts = source.join(_light(wanted.distinct()), "doc_id", "left_semi").select("text")
+    texts = source.join(light(wanted.distinct()), "doc_id", "left_semi").select("text")
     sets = materialize(texts.mapInArrow(_sets(words), "node long, elements array<long>"))
 
     # The hub of a key is its node that meets most others anywhere: the likely original of a group of edited copies.

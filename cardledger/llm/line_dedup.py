@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.llm.tables import light
 from cardledger.session import materialize
 
 MIN_SITES = 10
@@ -35,7 +36,7 @@ def boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     spread = spread.select("line", "first_doc", F.hll_sketch_estimate("sites").alias("about"))
     spread = materialize(spread.filter(F.col("about") >= min_sites * (1 - ERROR) - 1))
     near = F.col("about") <= min_sites * (1 + ERROR) + 1
-    exact = lines.join(spread.filter(near).select("line"), "line", "left_semi").select("line", "site").distinct()
+    exact = lines.join(light(spread.filter(near).select("line")), "line", "left_semi").select("line", "site").distinct()
     exact = exact.groupBy("line").count().filter(F.col("count") >= min_sites).select("line")
     return spread.filter(~near).drop("about").unionByName(spread.drop("about").join(exact, "line", "left_semi"))
 
@@ -48,7 +49,7 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> Data
     null, a null source is a site of its own, and rows without a doc_id stay as they are. Every row is kept.
     """
     lines = _lines(documents)
-    common = materialize(boilerplate(documents, min_sites))
+    common = light(boilerplate(documents, min_sites))
     hits = lines.join(common, "line").filter(F.col("doc_id") > F.col("first_doc"))
     hits = hits.groupBy(F.col("doc_id").alias("hit_doc")).agg(F.collect_set("line").alias("hit_lines"))
     stays = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("hit_lines", _hashed(line)) | (F.trim(line) == ""))
