@@ -98,11 +98,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * F.col("common") >= percent * union).select("a", "b").distinct()
 
 
-def _pairs(joined: DataFrame) -> DataFrame:
-    columns = {"x_node": "x.node", "y_node": "y.node", "a": "x.first_doc", "b": "y.first_doc"}
-    return joined.select(*[F.col(c).alias(n) for n, c in columns.items()]).distinct()
-
-
 def link_documents(documents: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
     """Per row of ``documents`` (doc_id long, text string): doc_id, n_shingles, component_id.
 
@@ -115,33 +110,37 @@ def link_documents(documents: DataFrame, percent: int = 80, words: int = 5) -> D
     schema = f"doc_id long, size long, node long, {', '.join(f'{p} long' for p in SKETCH)}"
     features = materialize(source.mapInArrow(_features(words), schema))
     described = features.filter("size > 0").groupBy("node")
-    nodes = materialize(described.agg(F.min("doc_id").alias("first_doc"), *[F.min(c).alias(c) for c in ("size", *SKETCH)]))
+    nodes = light(described.agg(F.min("doc_id").alias("first_doc"), *[F.min(c).alias(c) for c in ("size", *SKETCH)]))
     # Keys outnumber the documents by far and most occur once. They are derived again where needed rather than stored.
     keyed = source.filter("doc_id IS NOT NULL").mapInArrow(_keys(percent, words), "key long, doc_id long")
     met = keyed.groupBy("key").count().filter("count > 1").select("key")
-    shared = keyed.join(met, "key", "left_semi").join(features.select("doc_id", "node"), "doc_id").select("key", "node").distinct()
-    shared = materialize(shared.join(nodes, "node"))
+    shared = keyed.join(met, "key", "left_semi").join(features.select("doc_id", "node"), "doc_id")
+    shared = materialize(shared.select("key", "node").distinct())
 
-    wanted = nodes.join(shared.select("node").distinct(), "node", "left_semi").select(F.col("first_doc").alias("doc_id"))
-    texts = source.join(light(wanted.distinct()), "doc_id", "left_semi").select("text")
+    wanted = shared.select("node").distinct().join(nodes, "node").select(F.col("first_doc").alias("doc_id")).distinct()
+    texts = source.join(light(wanted), "doc_id", "left_semi").select("text")
     sets = materialize(texts.mapInArrow(_sets(words), "node long, elements array<long>"))
 
+    pair = [F.col("x.node").alias("x_node"), F.col("y.node").alias("y_node"), F.col("x.first_doc").alias("a"), F.col("y.first_doc").alias("b")]
     # The hub of a key is its node that meets most others anywhere: the likely original of a group of edited copies.
-    crowds = shared.groupBy("key").agg(F.count("*").alias("crowd"))
+    crowds = shared.groupBy("key").agg(F.count("*").alias("crowd")).filter("crowd > 1")
     central = shared.join(crowds, "key").groupBy("node").agg(F.sum("crowd").alias("meets"))
-    hub = F.max_by(F.struct("node", "first_doc", "size", *SKETCH), F.struct("meets", "node")).alias("hub")
-    hubs = shared.join(central, "node").groupBy("key").agg(hub).select("key", "hub.*")
-    stars = shared.alias("x").join(hubs.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.node") != F.col("y.node")) & _may_link(percent))
-    links = materialize(_verified(_pairs(stars), sets, percent))
+    hubs = shared.join(central, "node").groupBy("key").agg(F.max_by("node", F.struct("meets", "node")).alias("hub"))
+    stars = shared.join(hubs, "key").filter("node <> hub").select("node", "hub").distinct()
+    stars = stars.toDF("one", "other").join(nodes.alias("x"), F.col("one") == F.col("x.node"))
+    stars = stars.join(nodes.alias("y"), F.col("other") == F.col("y.node"))
+    links = materialize(_verified(stars.filter(_may_link(percent)).select(*pair), sets, percent))
 
     groups = components(links)
-    grouped = shared.join(groups, shared["first_doc"] == groups["node"], "left").select(shared["*"], F.coalesce("root", "first_doc").alias("part"))
+    parts = nodes.select("node", "first_doc").join(groups.withColumnRenamed("node", "member"), F.col("first_doc") == F.col("member"), "left")
+    parts = light(parts.select("node", F.coalesce("root", "first_doc").alias("part")))
+    grouped = shared.join(parts, "node")
     mixed = grouped.groupBy("key").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).filter("lo <> hi").select("key")
-    grouped = materialize(grouped.join(mixed, "key", "left_semi"))
+    grouped = materialize(grouped.join(mixed, "key", "left_semi").join(nodes, "node"))
     across = grouped.alias("x").join(
         grouped.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.part") < F.col("y.part")) & _may_link(percent)
     )
-    more = materialize(_verified(_pairs(across), sets, percent))
+    more = materialize(_verified(across.select(*pair).distinct(), sets, percent))
     roots = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     named = nodes.select("node", "first_doc").join(roots.withColumnRenamed("node", "member"), F.col("first_doc") == F.col("member"), "left")
