@@ -8,6 +8,8 @@ not read.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,12 +45,16 @@ WHITESPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 _DATE_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 _NUMBER_SHAPE = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 _ZERO_SHAPE = r"\A[+-]?(0+[.]?0*|[.]0+)([eE][+-]?[0-9]+)?\z"
+# An exponent so negative that the number rounds to zero.
+_VANISHING = r"[eE]-0*[1-9][0-9]{9,}\z"
 _INSTALMENT_SHAPE = r"\A([0-9]+)/([0-9]+)\z"
 _FOUR_DIGITS = r"\A[0-9]{4}\z"
 
 # Magnitude limits of the warehouse's money and rate columns.
 MONEY_LIMIT = 10**10
 RATE_LIMIT = 10**6
+# What a number too long for 38 digits reads as: over every limit, so the checks report it.
+TOO_LARGE = Decimal(10**30)
 
 
 def null_tokens(c: Column) -> Column:
@@ -124,10 +130,12 @@ def parse_decimal(number: Column, scale: int) -> Column:
     """A validated number text rounded half away from zero to `scale` places.
 
     The result is wide (38 digits) so that a value too large for the warehouse
-    stays visible to the constraint checks instead of turning into NULL; only a
-    number of 10^36 or more, beyond that width, reads as unparseable.
+    stays visible to the constraint checks instead of turning into NULL; a number
+    beyond even that width reads as `TOO_LARGE`.
     """
-    return number.try_cast(f"decimal(38,{scale})")
+    wide = f"decimal(38,{scale})"
+    unfit = F.when(is_zero(number) | number.rlike(_VANISHING), F.lit(0)).when(number.isNotNull(), F.lit(TOO_LARGE))
+    return F.coalesce(number.try_cast(wide), unfit.cast(wide))
 
 
 def narrow(value: Column, precision: int, scale: int, limit: int) -> Column:
@@ -144,8 +152,7 @@ def instalment_text(text: Column) -> Column:
 
 
 def instalment_part(text: Column, part: int) -> Column:
-    """Instalment number (part 1) or count (part 2) of `X/Y` text, else NULL."""
-    return F.when(
-        text.rlike(_INSTALMENT_SHAPE),
-        F.regexp_extract(text, _INSTALMENT_SHAPE, part).try_cast("smallint"),
-    )
+    """Instalment number (part 1) or count (part 2) of `X/Y` text, else NULL; fails beyond a smallint."""
+    number = F.regexp_extract(text, _INSTALMENT_SHAPE, part).try_cast("smallint")
+    too_large = F.raise_error(F.lit("instalment number too large for smallint")).cast("smallint")
+    return F.when(text.rlike(_INSTALMENT_SHAPE), F.coalesce(number, too_large))

@@ -146,10 +146,9 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines.repartition(cores)
 
 
-def reject_counts(lines: DataFrame) -> DataFrame:
-    """Lines dropped for a bad date and, of the rest, for a bad amount; both rows always."""
-    staged = stage(lines)
-    totals = staged.agg(
+def reject_counts(quarantined: DataFrame) -> DataFrame:
+    """Quarantined lines dropped for a bad date and, of the rest, for a bad amount; both rows always."""
+    totals = quarantined.agg(
         F.count_if(F.col("motivo") == schemas.REASON_BAD_DATE).alias(schemas.REASON_BAD_DATE),
         F.count_if(F.col("motivo") == schemas.REASON_BAD_AMOUNT).alias(schemas.REASON_BAD_AMOUNT),
     )
@@ -166,6 +165,14 @@ def quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
+def without_holder(quarantined: DataFrame) -> DataFrame:
+    """Cleaned values of the quarantined lines that are valid but name no holder, so resolve to no card."""
+    lines = quarantined.filter(F.col("motivo") == schemas.REASON_NO_HOLDER).drop("motivo")
+    return narrow_types(stage(lines)).select(
+        "arquivo_origem", "data", "final_cartao", "nome_categoria", "nome_estabelecimento", "valor_brl", "motivo"
+    )
+
+
 # Column-level views of single cleaning steps, each one row per landed line.
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions import calendar as cal
-from cardledger.operators.keys import number_rows
+from cardledger.operators.keys import join_members, number_rows
 
 HOLDER_KEY = ("nome_titular", "final_cartao")
 CATEGORY_KEY = ("nome_categoria",)
@@ -71,7 +71,7 @@ def upsert(
 ) -> DataFrame:
     """Stored members with `novo` false plus unseen incoming keys with new ids and `novo` true.
 
-    Keys match exactly (case, accents and spaces count).  The new members are
+    Keys match exactly (case, accents and spaces count; missing matches missing).  The new members are
     numbered in key order after the largest stored id.
     """
     keys = list(keys)
@@ -80,7 +80,7 @@ def upsert(
         start = 0
         kept = None
     else:
-        new = incoming.select(*keys).join(stored.select(*keys), keys, "left_anti")
+        new = join_members(incoming.select(*keys), stored.select(*keys), keys, "left_anti")
         start = _max_id(stored, id_col)
         kept = stored.select(F.col(id_col).cast("long").alias(id_col), *keys, F.lit(False).alias("novo"))
     numbered = number_rows(new, keys, start, id_col).select(id_col, *keys, F.lit(True).alias("novo"))

@@ -8,12 +8,13 @@ offset, and a broadcast of those few offsets finishes the ids.
 `lookup` swaps natural keys for ids.  A dimension below a checked row count is
 broadcast; a larger one is joined by shuffle, with the keys that carry a large
 share of the fact rows split over several salted tasks so that no single task
-receives a hot key's rows whole.
+receives a hot key's rows whole.  A missing key part matches a missing key part.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,13 @@ SALT_BUCKETS = 32
 _LOW_BITS = (1 << 33) - 1
 
 
+def join_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on `keys`, where NULL equals NULL, keeping the key columns of `rows` only."""
+    renamed = members.withColumnsRenamed({k: f"_member_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_member_{k}")) for k in keys])
+    return rows.join(renamed, same, how).drop(*[f"_member_{k}" for k in keys])
+
+
 def number_rows(df: DataFrame, order_by: Sequence[str], start: int, id_col: str) -> DataFrame:
     """Add `id_col` = start+1 .. start+n, in `order_by` order, computed in parallel."""
     ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
@@ -61,7 +69,7 @@ def lookup(
     """
     members = dim.select(*keys, id_col)
     if members.count() <= broadcast_rows:
-        return fact.join(F.broadcast(members), list(keys), "left")
+        return join_members(fact, F.broadcast(members), keys)
     return salted_lookup(fact, members, keys, id_col)
 
 
@@ -81,11 +89,11 @@ def salted_lookup(fact: DataFrame, members: DataFrame, keys: Sequence[str], id_c
         .select(*keys, F.lit(True).alias("_hot"))
     )
     hot = materialize(hot)
-    tagged = fact.join(F.broadcast(hot), list(keys), "left")
+    tagged = join_members(fact, F.broadcast(hot), keys)
     row_salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(SALT_BUCKETS))
     tagged = tagged.withColumn("_salt", F.when(F.col("_hot"), row_salt).otherwise(F.lit(0)))
     spread = (
-        members.join(F.broadcast(hot), list(keys), "left")
+        join_members(members, F.broadcast(hot), keys)
         .withColumn(
             "_salt",
             F.explode(
@@ -96,7 +104,7 @@ def salted_lookup(fact: DataFrame, members: DataFrame, keys: Sequence[str], id_c
         )
         .drop("_hot")
     )
-    return tagged.join(spread, [*keys, "_salt"], "left").drop("_salt", "_hot")
+    return join_members(tagged, spread, [*keys, "_salt"]).drop("_salt", "_hot")
 
 
 def rank_desc(

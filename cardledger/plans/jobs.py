@@ -67,7 +67,8 @@ def clean_installments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.reject_counts(landing.read_lines(spark, folder))
+    """Quarantines every line that yields no fact and counts those with a bad date or amount."""
+    return clean.reject_counts(quarantine_lines(spark, folder))
 
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +259,8 @@ def fact_resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.narrow_types(_star(spark, folder).rejects)
+    """Quarantines every line that yields no fact and returns those without a holder, cleaned."""
+    return clean.without_holder(quarantine_lines(spark, folder))
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,9 +312,9 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
         .select(
             "id_carga",
             "arquivo",
-            "registros_lidos",
-            "registros_cargados",
-            "registros_rejeitados",
+            F.col("registros_lidos").cast("int"),
+            F.col("registros_cargados").cast("int"),
+            F.col("registros_rejeitados").cast("int"),
             "status",
             "observacao",
         )
@@ -367,76 +369,84 @@ def warehouse_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return roundtrip.write_and_read(_loaded(spark, folder), path, run_id=1)
 
 
-# Dashboard views with an empty selection (all cards, categories and dates).
+# Dashboard views of one selection; by default all cards, categories and dates.
 
+ALL = views.Filters()
 
-def _base(spark: SparkSession, folder: str) -> DataFrame:
-    return views.filtered_lines(_loaded(spark, folder), views.Filters())
+
+def _base(spark: SparkSession, folder: str, filters: views.Filters = ALL) -> DataFrame:
+    return views.filtered_lines(_loaded(spark, folder), filters)
 
 
 def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return views.date_bounds(_loaded(spark, folder))
 
 
-def apply_filters(spark: SparkSession, folder: str) -> DataFrame:
-    return _base(spark, folder)
+def apply_filters(spark: SparkSession, folder: str, filters: views.Filters = ALL) -> DataFrame:
+    return _base(spark, folder, filters)
 
 
-def view_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return views.view_kpis(_base(spark, folder))
+def view_kpis(spark: SparkSession, folder: str, filters: views.Filters = ALL) -> DataFrame:
+    return views.view_kpis(_base(spark, folder, filters))
 
 
-def view_top_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return views.view_top_categories(_base(spark, folder))
+def view_top_categories(spark: SparkSession, folder: str, filters: views.Filters = ALL) -> DataFrame:
+    return views.view_top_categories(_base(spark, folder, filters))
 
 
-def view_spend_by_card(spark: SparkSession, folder: str) -> DataFrame:
-    return views.view_spend_by_card(_base(spark, folder))
+def view_spend_by_card(spark: SparkSession, folder: str, filters: views.Filters = ALL) -> DataFrame:
+    return views.view_spend_by_card(_base(spark, folder, filters))
 
 
-def view_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return views.view_payment_mix(_base(spark, folder))
+def view_payment_mix(spark: SparkSession, folder: str, filters: views.Filters = ALL) -> DataFrame:
+    return views.view_payment_mix(_base(spark, folder, filters))
 
 
-def view_top_merchants(spark: SparkSession, folder: str) -> DataFrame:
-    return views.view_top_merchants(_base(spark, folder))
+def view_top_merchants(spark: SparkSession, folder: str, filters: views.Filters = ALL) -> DataFrame:
+    return views.view_top_merchants(_base(spark, folder, filters))
 
 
-def view_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    return views.view_weekday(_base(spark, folder))
+def view_weekday(spark: SparkSession, folder: str, filters: views.Filters = ALL) -> DataFrame:
+    return views.view_weekday(_base(spark, folder, filters))
 
 
-def view_card_month(spark: SparkSession, folder: str) -> DataFrame:
-    return views.view_card_month(_base(spark, folder))
+def view_card_month(spark: SparkSession, folder: str, filters: views.Filters = ALL) -> DataFrame:
+    return views.view_card_month(_base(spark, folder, filters))
 
 
-def view_refunds_by_card(spark: SparkSession, folder: str) -> DataFrame:
-    return views.view_refunds_by_card(_loaded(spark, folder), views.Filters())
+def view_refunds_by_card(spark: SparkSession, folder: str, filters: views.Filters = ALL) -> DataFrame:
+    return views.view_refunds_by_card(_loaded(spark, folder), filters)
 
 
-def view_refunds_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return views.view_refunds_by_category(_loaded(spark, folder), views.Filters())
+def view_refunds_by_category(spark: SparkSession, folder: str, filters: views.Filters = ALL) -> DataFrame:
+    return views.view_refunds_by_category(_loaded(spark, folder), filters)
 
 
-def view_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return views.view_monthly(_base(spark, folder))
+def view_monthly(spark: SparkSession, folder: str, filters: views.Filters = ALL) -> DataFrame:
+    return views.view_monthly(_base(spark, folder, filters))
 
 
-def view_kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
-    return views.view_kpi_cards(_loaded(spark, folder), views.Filters())
+def view_kpi_cards(spark: SparkSession, folder: str, filters: views.Filters = ALL) -> DataFrame:
+    return views.view_kpi_cards(_loaded(spark, folder), filters)
 
 
-def view_latest_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return views.view_latest_transactions(_base(spark, folder))
+def view_latest_transactions(spark: SparkSession, folder: str, filters: views.Filters = ALL) -> DataFrame:
+    return views.view_latest_transactions(_base(spark, folder, filters))
 
 
-def view_card_month_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def view_card_month_matrix(spark: SparkSession, folder: str, filters: views.Filters = ALL) -> DataFrame:
     """The card-by-month matrix over every month present (one small distinct aggregate finds them)."""
-    base = _base(spark, folder)
+    base = _base(spark, folder, filters)
     months = [r[0] for r in base.select(F.date_format("data", "yyyy-MM")).distinct().orderBy(1).collect()]
     return views.view_card_month_matrix(base, months)
 
 
-def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Every panel for the empty selection from one shared base; one row per panel."""
-    return dashboard.refresh_summary(dashboard.refresh(_loaded(spark, folder), views.Filters()))
+def dashboard_refresh(spark: SparkSession, folder: str, filters: views.Filters = ALL) -> DataFrame:
+    """Every row of every panel for one selection, from one shared base that is released again."""
+    panels = dashboard.refresh(_loaded(spark, folder), filters)
+    path = scratch_path(spark, "panels")
+    try:
+        dashboard.panel_rows(panels).write.parquet(path)
+    finally:
+        panels.release()
+    return spark.read.parquet(path)

@@ -47,7 +47,6 @@ class Star:
     categories: DataFrame
     merchants: DataFrame
     facts: DataFrame
-    rejects: DataFrame
     resolved: DataFrame
 
 
@@ -58,6 +57,8 @@ class LoadResult:
     audit: Row
     tables: list[Row]
     per_file: DataFrame | None
+    # Lines dropped for a bad date and for a bad amount, by reason; None when nothing was published.
+    dropped: dict[str, int] | None = None
 
 
 def stage_table(df: DataFrame, name: str) -> DataFrame:
@@ -121,7 +122,6 @@ def build_star(
         categories=dims.categories,
         merchants=dims.merchants,
         facts=facts.fact_rows(loaded, run_id, first_fact_id, loaded_at),
-        rejects=facts.unresolved(resolved.filter(F.col("nome_titular").isNull())),
         resolved=resolved,
     )
 
@@ -186,11 +186,14 @@ def run_load(
     broadcast_rows: int = BROADCAST_ROWS,
     run_name: str | None = None,
     kept: DataFrame | None = None,
+    record_violations: bool = False,
 ) -> LoadResult:
     """Load the landed lines (all files, or with `incremental` only unpublished ones).
 
     `files` is the manifest of the landed files (arquivo, cabecalho, id_carga).
     `kept` may carry the already cleaned kept lines of `lines`, to skip cleaning.
+    With `record_violations`, broken rules are noted in the log row of a run that is
+    published all the same, unless a value does not fit the warehouse's types.
     """
     clock = (lambda: now) if now is not None else dt.datetime.now
     started = clock()
@@ -207,6 +210,7 @@ def run_load(
             kept = kept.join(scope, kept["arquivo_origem"] == scope["arquivo"], "left_semi")
 
     note = None
+    recorded = None
     checked = files.join(scope, "arquivo", "left_semi") if incremental else files
     bad_headers = check_headers(checked).filter(~F.col("cabecalho_valido"))
     n_bad = bad_headers.count()
@@ -221,9 +225,11 @@ def run_load(
         star = build_star(kept, stored, run_id, _first_fact_id(warehouse), started, broadcast_rows)
         violations = star_violations(star).collect()
         if violations:
-            note = "constraint violations: " + "; ".join(
+            recorded = "constraint violations: " + "; ".join(
                 f"{v.tabela}.{v.coluna} {v.regra} x{v.qtd_violacoes}" for v in violations
             )
+        if violations and (not record_violations or any(v.regra == "numeric" for v in violations)):
+            note = recorded
         else:
             counts = kept.agg(
                 F.count(F.lit(1)).alias("lidos"), F.count_if(F.col("nome_titular").isNull()).alias("rejeitados")
@@ -237,22 +243,25 @@ def run_load(
 
     _publish(warehouse, star, lines, scope, run_id)
     read, rejected = int(counts.lidos), int(counts.rejeitados)
-    status = schemas.STATUS_OK if rejected == 0 else schemas.STATUS_PARTIAL
-    audit = _audit_row(run_id, run_name, read, read - rejected, rejected, started, clock(), status, None)
+    status = schemas.STATUS_OK if rejected == 0 and recorded is None else schemas.STATUS_PARTIAL
+    audit = _audit_row(run_id, run_name, read, read - rejected, rejected, started, clock(), status, recorded)
     warehouse.write("meta_carga", spark.createDataFrame([audit], schemas.LOAD_LOG), run_id)
     per_file = _per_file(warehouse, run_id, scope)
-    return LoadResult(run_id, status, audit, _table_counts(stored, star), per_file)
+    dropped = {
+        r.motivo: r.qtd_linhas for r in clean.reject_counts(warehouse.published(QUARANTINE_TABLE, [run_id])).collect()
+    }
+    return LoadResult(run_id, status, audit, _table_counts(stored, star), per_file, dropped)
 
 
 def _publish(warehouse: Warehouse, star: Star, lines: DataFrame, scope: DataFrame, run_id: int) -> None:
-    """Write the run's partitions; they stay invisible until the log row exists."""
+    """Write the run's partitions, file claims first; they stay invisible until the log row exists."""
+    warehouse.write(CLAIMS_TABLE, scope, run_id)
     warehouse.write("dim_data", star.dates.filter("novo").drop("novo"), run_id)
     warehouse.write("dim_titular", star.holders.filter("novo").drop("novo"), run_id)
     warehouse.write("dim_categoria", star.categories.filter("novo").drop("novo"), run_id)
     warehouse.write("dim_estabelecimento", star.merchants.filter("novo").drop("novo"), run_id)
     warehouse.write("fato_transacao", clean.narrow_types(star.facts), run_id)
     warehouse.write(QUARANTINE_TABLE, clean.quarantine(lines), run_id)
-    warehouse.write(CLAIMS_TABLE, scope, run_id)
 
 
 def _table_counts(stored: dict, star: Star | None) -> list[Row]:

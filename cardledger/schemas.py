@@ -84,9 +84,9 @@ LOAD_LOG = T.StructType(
     [
         T.StructField("id_carga", T.LongType()),
         T.StructField("arquivo", T.StringType()),
-        T.StructField("registros_lidos", T.IntegerType()),
-        T.StructField("registros_cargados", T.IntegerType()),
-        T.StructField("registros_rejeitados", T.IntegerType()),
+        T.StructField("registros_lidos", T.LongType()),
+        T.StructField("registros_cargados", T.LongType()),
+        T.StructField("registros_rejeitados", T.LongType()),
         T.StructField("inicio_carga", T.TimestampNTZType()),
         T.StructField("fim_carga", T.TimestampNTZType()),
         T.StructField("status", T.StringType()),

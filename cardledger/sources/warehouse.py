@@ -2,8 +2,8 @@
 
 Every table is a folder of Parquet files partitioned by ``id_carga`` (the run that
 wrote the rows; the fact also by purchase year ``ano``).  A run writes its rows
-into its own partitions, overwriting only those partitions, so a retried run is
-idempotent.  The load log row is written last; readers keep only partitions of
+into its own partitions: its file claims first, which take the run id for good
+even if the run stops, and its load log row last; readers keep only partitions of
 runs logged as SUCESSO or PARCIAL, which makes a run's tables appear together or
 not at all.  This assumes one writer at a time.
 """
@@ -104,5 +104,7 @@ class Warehouse:
         return names
 
     def max_run_id(self) -> int:
-        value = self.log().agg(F.max(RUN)).first()[0]
+        """The largest id any run took, whether it was logged or stopped after claiming its files."""
+        taken = self.log().select(RUN).unionByName(self.raw(CLAIMS_TABLE).select(RUN))
+        value = taken.agg(F.max(RUN)).first()[0]
         return int(value) if value is not None else 0

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from cardledger import schemas
 from cardledger.functions import cleaning as C
 from cardledger.operators import clean
 
@@ -99,3 +100,19 @@ def test_instalments(spark):
     assert nums == [10, 1, 5, 2, None, None, None, None, None]
     assert totals == [12, 1, 3, 10, None, None, None, None, None]
     assert apply(spark, ["", "Única"], C.instalment_text) == [None, "Única"]
+
+
+def test_numbers_beyond_every_type_are_errors_not_missing(spark):
+    parsed = apply(spark, ["1e40", "0e50", "1e-99999999999", "-"], lambda c: C.parse_decimal(C.number_text(c), 2))
+    assert parsed == [C.TOO_LARGE, 0, 0, None]
+    lines = spark.createDataFrame(
+        [("f", "1/1/2025", "A", "1", "c", "d", "1/2", "0", "0", "1e40")], schemas.STATEMENT_LINE
+    )
+    for view in (clean.amount_view, clean.fx_zero_view, clean.clean_transactions):
+        with pytest.raises(Exception, match="too large"):
+            view(lines).collect()
+
+
+def test_oversized_instalment_is_an_error(spark):
+    with pytest.raises(Exception, match="too large"):
+        apply(spark, ["40000/2"], lambda c: C.instalment_part(c, 1))

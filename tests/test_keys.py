@@ -52,3 +52,17 @@ def test_rank_desc_matches_a_window_with_ties_and_nulls(spark):
     expected = df.withColumn("r", F.rank().over(Window.partitionBy("mes").orderBy(F.col("total").desc_nulls_first())))
     got = keys.rank_desc(df, ["mes"], "total", "r", broadcast_rows=1)
     assert sorted(map(tuple, got.select("mes", "nome", "r").collect())) == sorted(map(tuple, expected.select("mes", "nome", "r").collect()))
+
+
+def test_missing_card_digits_match_missing_digits(spark):
+    # Invented holders; the second card was exported without digits.
+    key = ["nome_titular", "final_cartao"]
+    rows = [("Ana Lima", "1234"), ("Ana Lima", None), ("Rui Sol", None), ("Ana Lima", None)]
+    fact = spark.createDataFrame(rows, "nome_titular string, final_cartao string")
+    dim = D.upsert(None, fact.distinct(), key, "id").drop("novo")
+    ids = {(r.nome_titular, r.final_cartao): r.id for r in dim.collect()}
+    assert len(ids) == 3 and None not in ids.values()
+    assert D.upsert(dim, fact.distinct(), key, "id").filter("novo").count() == 0
+    for limit in (100, 0):
+        found = keys.lookup(fact, dim, key, "id", broadcast_rows=limit).collect()
+        assert sorted(r.id for r in found) == sorted(ids[r] for r in rows)

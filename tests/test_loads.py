@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cardledger import schemas
 from cardledger.operators import clean
 from cardledger.operators import dimensions as D
 from cardledger.plans import jobs, load
@@ -86,9 +87,58 @@ def test_odd_rows_fail_the_load_and_publish_nothing(spark, data_dir, scratch):
     state = landing.read_stored_state(spark, folder)
     warehouse = Warehouse(spark, os.path.join(scratch, "warehouse"))
     violations = {(r.tabela, r.coluna, r.regra) for r in jobs.constraint_violations(spark, folder).collect()}
+    assert violations == {("dim_titular", "final_cartao", "not_null")}
     result = load.run_load(spark, land.lines, land.files, state, warehouse)
-    if violations:
-        assert result.status == "ERRO"
-        assert warehouse.published("fato_transacao").count() == 0
-    else:
-        assert result.status in ("SUCESSO", "PARCIAL")
+    assert result.status == "ERRO"
+    assert warehouse.published("fato_transacao").count() == 0
+
+
+def small_landing(spark, name, rows):
+    """Landed lines and manifest of one file; the holders and merchants are made up for the test."""
+    lines = spark.createDataFrame([(name, *row.split(";")) for row in rows], schemas.STATEMENT_LINE)
+    files = spark.createDataFrame([(name, ";".join(schemas.STATEMENT_HEADERS), None)], "arquivo string, cabecalho string, id_carga long")
+    return lines, files
+
+
+def test_a_stopped_run_is_never_published(spark, scratch, monkeypatch):
+    warehouse = Warehouse(spark, os.path.join(scratch, "warehouse"))
+    state = load.empty_state(spark)
+    first = small_landing(spark, "Fatura_a.csv", ["1/2/2023;ANA;1;c;LOJA A;1/2;0;0;10", "1/2/2024;ANA;1;c;LOJA B;1/2;0;0;10"])
+    second = small_landing(spark, "Fatura_b.csv", ["1/2/2025;RUI;2;c;LOJA C;1/2;0;0;20", "x;RUI;2;c;LOJA C;1/2;0;0;20"])
+    write = Warehouse.write
+
+    def stop_before_the_log(self, table, rows, run_id):
+        if table == "meta_carga":
+            raise KeyboardInterrupt
+        write(self, table, rows, run_id)
+
+    monkeypatch.setattr(Warehouse, "write", stop_before_the_log)
+    with pytest.raises(KeyboardInterrupt):
+        load.run_load(spark, *first, state, warehouse)
+    monkeypatch.undo()
+    result = load.run_load(spark, *second, state, warehouse)
+    assert result.dropped == {"data_invalida": 1, "valor_invalido": 0}
+    assert [r.arquivo_origem for r in warehouse.published("fato_transacao").collect()] == ["Fatura_b.csv"]
+    assert [r.nome_titular for r in warehouse.published("dim_titular").collect()] == ["Rui"]
+
+
+def test_an_amount_beyond_every_type_fails_the_load(spark, scratch):
+    warehouse = Warehouse(spark, os.path.join(scratch, "warehouse"))
+    landed = small_landing(spark, "Fatura_a.csv", ["1/2/2023;ANA;1;c;LOJA A;1/2;0;0;1e40"])
+    result = load.run_load(spark, *landed, load.empty_state(spark), warehouse)
+    assert result.status == "ERRO" and "valor_brl numeric" in result.audit.observacao
+
+
+def test_the_log_holds_counts_beyond_32_bits(spark, scratch):
+    warehouse = Warehouse(spark, os.path.join(scratch, "warehouse"))
+    row = (1, "ETL_FULL", 3_000_000_000, 3_000_000_000, 0, None, None, "SUCESSO", None)
+    warehouse.write("meta_carga", spark.createDataFrame([row], schemas.LOAD_LOG), 1)
+    assert warehouse.log().first().registros_lidos == 3_000_000_000
+
+
+def test_rejected_lines_come_from_the_quarantine(spark, folder):
+    kept = clean.clean_transactions(landing.read_lines(spark, folder)).filter("nome_titular IS NULL")
+    rejects = jobs.fact_rejects(spark, folder)
+    columns = rejects.columns[:-1]
+    assert sorted(map(str, rejects.drop("motivo").collect())) == sorted(map(str, kept.select(*columns).collect()))
+    assert {r.motivo for r in rejects.select("motivo").distinct().collect()} <= {"titular_ausente"}

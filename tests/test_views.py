@@ -1,6 +1,7 @@
 """Dashboard filters and panels on the small landing folder."""
 
 import datetime as dt
+import json
 import os
 from decimal import Decimal
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardledger.operators import clean
-from cardledger.plans import dashboard, views
+from cardledger.plans import dashboard, jobs, views
 from cardledger.sources import landing
 
 
@@ -68,3 +69,16 @@ def test_refresh_draws_every_panel_from_one_base(lines):
     assert panels.base.is_cached
     panels.release()
     assert not panels.base.is_cached
+
+
+def test_refresh_job_returns_every_panel_row(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    selection = views.Filters(categories=("Restaurante",))
+    rows = jobs.dashboard_refresh(spark, folder, selection).orderBy("painel", "ordem").collect()
+    shown = {name: [json.loads(r.valores) for r in rows if r.painel == name] for name in {r.painel for r in rows}}
+    months = [r.ano_mes for r in jobs.view_monthly(spark, folder, selection).collect()]
+    assert [r["ano_mes"] for r in shown["view_monthly"]] == months
+    refunds = [r.titular for r in jobs.view_refunds_by_card(spark, folder, selection).collect()]
+    assert [r["titular"] for r in shown["view_refunds_by_card"]] == refunds
+    kpis = jobs.view_kpis(spark, folder, selection).first()
+    assert shown["view_kpis"][0]["qtd_transacoes"] == kpis.qtd_transacoes < jobs.view_kpis(spark, folder).first().qtd_transacoes
