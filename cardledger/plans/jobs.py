@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from cardledger.operators import clean, facts
 from cardledger.operators import dimensions as D
-from cardledger.plans import dashboard, load, reports, views
+from cardledger.plans import dashboard, history, load, reports, views
 from cardledger.session import scratch_path
-from cardledger.sources import landing, roundtrip, staging
+from cardledger.sources import landing, roundtrip, staging, statement_files
 from cardledger.sources.warehouse import QUARANTINE_TABLE, TABLES, Warehouse
 
 
@@ -91,6 +91,13 @@ def align_statements(spark: SparkSession, folder: str) -> DataFrame:
     return landing.check_headers(landing.read_files(spark, folder))
 
 
+def received_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Lands the statement files just received and returns their cleaned lines, columns matched by header name."""
+    landed = scratch_path(spark, "received")
+    statement_files.land_files(landing.read_received(spark, folder), landed)
+    return clean.clean_transactions(statement_files.read_statement_files(spark, landed))
+
+
 # Reports over the loaded lines.
 
 
@@ -355,6 +362,21 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return result.per_file
 
 
+def rebuild_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rebuilds the warehouse from nothing, one load run per month of file arrival; one row per run."""
+    warehouse = Warehouse(spark, root or scratch_path(spark, "warehouse"))
+    land = landing.read_landing(spark, folder)
+    return history.rebuild(spark, land.lines, land.files, warehouse, _kept(spark, folder))
+
+
+def restated_months(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """How each run of a rebuilt warehouse changed months already reported; without `root`, rebuilds one first."""
+    if root is None:
+        root = scratch_path(spark, "warehouse")
+        rebuild_history(spark, folder, root)
+    return history.restated_months(Warehouse(spark, root))
+
+
 def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Creates an empty warehouse and lists its tables with their row counts."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))

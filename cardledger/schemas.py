@@ -55,6 +55,9 @@ STATEMENT_FILE = T.StructType(
     ]
 )
 
+# A statement file as received: its base name and whole text.
+RECEIVED_FILE = T.StructType([T.StructField("arquivo", T.StringType()), T.StructField("conteudo", T.StringType())])
+
 STORED_HOLDERS = T.StructType(
     [
         T.StructField("id_titular", T.LongType()),

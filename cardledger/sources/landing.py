@@ -45,6 +45,11 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder, "fatura_arquivos", schemas.STATEMENT_FILE)
 
 
+def read_received(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement files just received, each with its whole text."""
+    return _table(spark, folder, "faturas_recebidas", schemas.RECEIVED_FILE)
+
+
 def read_landing(spark: SparkSession, folder: str) -> Landing:
     return Landing(read_lines(spark, folder), read_files(spark, folder))
 

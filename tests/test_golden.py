@@ -217,3 +217,33 @@ def test_statement_folder_pipeline_and_safe_rerun(spark, scratch):
     again = load.run_statement_folder(spark, folder, warehouse, incremental=True, now=NOW)
     assert again.per_file.count() == 0
     assert warehouse.published("fato_transacao").count() == 8
+
+
+def test_received_files_are_landed_unchanged_and_read_by_their_own_header(spark, scratch):
+    # Made-up statements: quoted fields with separators, line breaks, quotes and backslashes, and one file in another order.
+    quoted = ";".join(f'"{h}"' for h in schemas.STATEMENT_HEADERS)
+    tricky = '01/03/2025;"ANA ""A"" LIMA";1234;Lazer;"BAR; DO\nSOL \\";"Única";0;0;9.00'
+    turned = ";".join(reversed(schemas.STATEMENT_HEADERS))
+    texts = {
+        "Fatura_a.csv": f"{quoted}\r\n\r\n{tricky}\r\n02/03/2025;RUI;77",
+        "Fatura_b.csv": f"{turned}\n5.00;0;0;1/2;LOJA;Casa;9001;EVA;03/03/2025\n",
+        "Fatura_c.csv": turned,
+    }
+    folder = os.path.join(scratch, "received")
+    assert statement_files.land_files(spark.createDataFrame(list(texts.items()), "arquivo string, conteudo string"), folder) == 3
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), encoding="utf-8", newline="") as fh:
+            assert fh.read() == text
+    rows = {r.data_compra: tuple(r) for r in statement_files.read_statement_files(spark, folder).collect()}
+    assert rows == {
+        "01/03/2025": ("Fatura_a.csv", "01/03/2025", 'ANA "A" LIMA', "1234", "Lazer", "BAR; DO\nSOL \\", "Única", "0", "0", "9.00"),
+        "02/03/2025": ("Fatura_a.csv", "02/03/2025", "RUI", "77", *[None] * 6),
+        "03/03/2025": ("Fatura_b.csv", "03/03/2025", "EVA", "9001", "Casa", "LOJA", "1/2", "0", "0", "5.00"),
+    }
+
+
+@pytest.mark.parametrize("rows, header", [(["1;2;3;4;5;6;7;8;9;"], statements.HEADER), (statements.MAY, statements.HEADER + "x")])
+def test_reading_fails_on_a_surplus_field_or_a_wrong_header(spark, scratch, rows, header):
+    statements.write(scratch, "Fatura_a.csv", rows, header=header)
+    with pytest.raises(Exception, match="extra fields|invalid header"):
+        statement_files.read_statement_files(spark, scratch).collect()
