@@ -1,9 +1,9 @@
 """Benchmark passages in training texts, also where they were edited or paraphrased.
 
-Three-word sequences of the benchmark items are counted over the whole corpus. For each item its rare sequences are the
-seeds: those no more frequent than a multiple of the item's own lower quartile, so that an item that leaked into very many
-texts keeps its seeds while everyday phrases give none. Texts that share seeds with an item are aligned with it by the
-Smith-Waterman method over words, and the alignment's share of a full match is the score.
+All three-word sequences of the benchmark items are seeds, however often they occur, so that an item that leaked into very
+many texts is found in each. Texts that share seeds with an item are aligned with it by the Smith-Waterman method over words,
+and the alignment's share of a full match is the score. Everyday phrases cost little: passages with too few of an item's
+words to reach the least score are not aligned.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from cardledger.llm.words import mix, pieces, word_hashes
 
 GRAM = 3
-COMMON = 8
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAST_SCORE = 0.5
 BLOCK_BYTES = 8_000_000
@@ -47,26 +46,10 @@ class Items:
         self.firsts = np.append(self.firsts, len(joined))
         self.item = np.repeat(np.arange(len(ids)), [len(s) for s in sequences])[order]
         self.place = np.concatenate([*(np.arange(len(s)) for s in sequences), np.zeros(0, np.int64)]).astype(np.int64)[order]
-        self._near()
-
-    def _near(self) -> None:
+        self.lengths = np.array([len(w) for w in self.words], np.int64)
         self.near = np.zeros(1 << BITS, bool)
         self.near[(self.seeds >> np.uint64(64 - BITS)).astype(np.int64)] = True
 
-    def keep_rare(self, counts: np.ndarray) -> None:
-        """Drop the places of sequences that are common for their item; counts: of each sequence in the corpus."""
-        each = np.repeat(counts, np.diff(self.firsts))
-        limits = np.zeros(len(self.ids))
-        for item in range(len(self.ids)):
-            own = each[self.item == item]
-            limits[item] = COMMON * (np.quantile(own, 0.25) + 1) if len(own) else 0
-        rare = each <= limits[self.item]
-        owner = np.repeat(np.arange(len(self.seeds)), np.diff(self.firsts))[rare]
-        self.item, self.place = self.item[rare], self.place[rare]
-        left, firsts = np.unique(owner, return_index=True)
-        self.seeds, self.firsts = self.seeds[left], np.append(firsts, len(owner))
-        self._near()
-
     def hits(self, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the sequences that are seeds, and which seeds they are."""
         at = np.flatnonzero(self.near[(sequences >> np.uint64(64 - BITS)).astype(np.int64)])
@@ -107,23 +90,30 @@ def _matches(items: Items, words: np.ndarray, at: np.ndarray, seed: np.ndarray)
     item, start, at = items.item[place], np.repeat(at, counts) - items.place[place], np.repeat(at, counts)
     order = np.lexsort((at, item))
     item, start, at = item[order], start[order], at[order]
-    for rows in np.split(np.arange(len(item)), np.flatnonzero(np.diff(item)) + 1):
-        own, best = items.words[item[rows[0]]], (0.0, 0, 0)
-        n = len(own)
-        for near in np.split(rows, np.flatnonzero(np.diff(at[rows]) > n) + 1):
-            if len(near) == 1 and n > 4 * GRAM:
-                continue
-            begins = np.unique(start[near])
-            whole = next((b for b in begins if b >= 0 and np.array_equal(words[b : b + n], own)), None)
-            if whole is not None:
-                best = (1.0, int(whole), int(whole) + n - 1)
-                break
-            low = max(0, int(max(begins[0], at[near[0]] - n)) - n // 4)
-            high = int(min(begins[-1] + n, at[near[-1]] + GRAM + n)) + n // 4
-            score, first, last = align(own, words[low:high])
-            best = max(best, (score, low + first, low + last))
+    length = items.lengths[item]
+    # Hits of an item no further apart than its length belong together; a lone one tells nothing of a longer item.
+    first = np.flatnonzero(np.concatenate(([True], (np.diff(item) != 0) | (np.diff(at) > length[1:]))))
+    end = np.append(first[1:], len(item))
+    told = (end - first > 1) | (length[first] <= 4 * GRAM)
+    found: dict[int, tuple[float, int, int]] = {}
+    for a, b in zip(first[told].tolist(), end[told].tolist(), strict=True):
+        own, n, best = items.words[item[a]], int(length[a]), found.get(int(item[a]), (0.0, 0, 0))
+        if best[0] == 1:
+            continue
+        begins = np.unique(start[a:b])
+        whole = next((i for i in begins if i >= 0 and np.array_equal(words[i : i + n], own)), None)
+        if whole is not None:
+            found[int(item[a])] = (1.0, int(whole), int(whole) + n - 1)
+            continue
+        low = max(0, int(max(begins[0], at[a] - n)) - n // 4)
+        high = int(min(begins[-1] + n, at[b - 1] + GRAM + n)) + n // 4
+        passage = words[low:high]
+        if min(np.isin(own, passage).sum(), np.isin(passage, own).sum()) >= LEAST_SCORE * n:
+            score, begin, last = align(own, passage)
+            found[int(item[a])] = max(best, (score, low + begin, low + last))
+    for one, best in found.items():
         if best[0] >= LEAST_SCORE:
-            yield int(item[rows[0]]), *best
+            yield one, *best
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -147,15 +137,6 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _block_leaks(texts: DataFrame, items: Items, schema: str) -> DataFrame:
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(items.seeds), np.int64)
-        for batch in batches:
-            for rows in pieces(batch.column(0)):
-                words, _ = word_hashes(batch.column(0).slice(rows.start, rows.stop - rows.start), bare=True)
-                counts += np.bincount(items.hits(grams(words))[1], minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["seed", "count"])
-
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -174,11 +155,6 @@ def _block_leaks(texts: DataFrame, items: Items, schema: str) -> DataFrame:
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "item_id", "score", "first_word", "last_word"])
 
-    sums = texts.select("text").mapInArrow(counted, "seed long, count long").groupBy("seed").agg(F.sum("count").alias("count")).collect()
-    counts = np.zeros(len(items.seeds), np.int64)
-    for row in sums:
-        counts[row.seed] = row["count"]
-    items.keep_rare(counts)
     return texts.mapInArrow(matched, schema)
 
 

@@ -83,6 +83,19 @@ def test_leaks_exact_and_edited(spark):
     assert decontamination.leaks(frame, bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("copies", "others"), [(9, 0), (1000, 1)])
+def test_edited_leaks_in_many_documents(spark, copies, others):
+    rng = np.random.default_rng(8)
+    word = lambda: "".join(rng.choice(list("abcdefgh"), 6))
+    item = [word() for _ in range(40)]
+    edited = [w if i % 9 else "other" for i, w in enumerate(item)]
+    otherwise = [w if i % 7 else "else" for i, w in enumerate(item)]
+    texts = [" ".join([word(), *edited, word()]) for _ in range(copies)] + [" ".join(otherwise)] * others + [" ".join(item[:3])]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.leaks(frame, bench).collect()} == set(range(copies + others))
+
+
 def test_alignment_equals_plain_dynamic_programming():
     rng = np.random.default_rng(4)
     for _ in range(30):
