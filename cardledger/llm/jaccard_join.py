@@ -1,10 +1,12 @@
 """Exact similarity join of documents on their word shingles, and the groups that its links form.
 
 Two documents are linked when the Jaccard similarity of their shingle sets reaches a percentage. Candidates come from
-partition keys that every similar pair shares (see ``segments``), and each is verified on the whole sets. Equal sets are
-one node throughout, so exact copies cost no pairs. Within a key, nodes are first linked to its most central node only; after
-those links have formed groups, pairs are formed just between different groups and only where sizes and a parity
-sketch, which bounds the difference of two sets from below, allow a link.
+partition keys that every similar pair shares (see ``segments``), where sizes and a parity sketch, which bounds the
+difference of two sets from below, allow a link. Every candidate pair of different sets is verified on the whole sets. Equal
+sets are one node throughout, so exact copies cost no pairs.
+
+For the verification the nodes are dealt into cells, those of a crowd together, and the sets of two cells meet once for all
+pairs between them. So a set travels once for each cell that it has candidates in, and not once for each pair.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +26,9 @@ from cardledger.llm.words import mix, pieces, shingle_sets
 from cardledger.session import materialize
 
 SKETCH = ("p0", "p1", "p2", "p3")
+CELL = 400
+LEAST_KEYS = 16
+PAIRS = 1000
 _SKETCH_SALT = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -88,65 +94,108 @@ def _may_link(percent: int) -> Column:
     return sizes & ((100 + percent) * apart <= (100 - percent) * total)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the first documents of those node pairs whose whole sets are similar enough."""
-    left = sets.select(F.col("node").alias("x_node"), F.col("elements").alias("x_set"))
-    right = sets.select(F.col("node").alias("y_node"), F.col("elements").alias("y_set"))
-    common = F.size(F.array_intersect("x_set", "y_set"))
-    union = F.size("x_set") + F.size("y_set") - F.col("common")
-    both = left.join(light(pairs), "x_node").join(right, "y_node").withColumn("common", common)
-    return both.filter(100 * F.col("common") >= percent * union).select("a", "b").distinct()
+def _verify(percent: int):
+    def run(members: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+        members = members.drop_duplicates("node")
+        place = pd.Index(members["node"])
+        lengths = members["elements"].map(len).to_numpy(np.int64)
+        ends = np.cumsum(lengths)
+        _, codes = np.unique(np.concatenate([*members["elements"], np.zeros(0, np.int64)]), return_inverse=True)
+        own = [codes[end - length : end] for end, length in zip(ends, lengths, strict=True)]
+        inside = np.zeros(len(codes), bool)
+        pairs = pairs.sort_values("x_node")
+        left, right = place.get_indexer(pairs["x_node"]), place.get_indexer(pairs["y_node"])
+        common, at = np.zeros(len(pairs), np.int64), -1
+        for i, (x, y) in enumerate(zip(left.tolist(), right.tolist(), strict=True)):
+            if x != at:
+                inside[:] = False
+                inside[own[x]] = True
+                at = x
+            common[i] = np.count_nonzero(inside[own[y]])
+        linked = 100 * common >= percent * (lengths[left] + lengths[right] - common)
+        root = list(range(len(members)))
+
+        def top(i: int) -> int:
+            while root[i] != i:
+                root[i] = i = root[root[i]]
+            return i
+
+        joins = []
+        for x, y in zip(left[linked].tolist(), right[linked].tolist(), strict=True):
+            x, y = top(x), top(y)
+            joins.append(x != y)
+            root[x] = y
+        return pairs.loc[linked, ["x_node", "y_node"]].assign(joins=np.array(joins, bool))
 
+    return run
 
-def link_documents(documents: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
-    """Per row of ``documents`` (doc_id long, text string): doc_id, n_shingles, component_id.
 
-    n_shingles is the number of distinct ``words``-word shingles; a text with fewer words is one shingle. component_id is
-    the least doc_id reachable by links of at least ``percent`` Jaccard similarity, the document's own included. Null and
-    blank texts have no shingles and no links. Rows with a null doc_id keep it, and get the component of their equals if
-    any have an id, else null. Rows that share a doc_id count as one document in the groups.
+def _links(shared: DataFrame, nodes: DataFrame, source: DataFrame, percent: int, words: int) -> DataFrame:
+    """Every link between different nodes once, as x_node, y_node, joins; those with ``joins`` alone connect the same groups."""
+    crowds = shared.groupBy("key").agg(F.count("*").alias("crowd")).filter("crowd > 1")
+    shared = materialize(shared.join(crowds, "key"))
+    # A node's home is its most crowded key, which most of its candidates have as well.
+    home = F.max(F.struct("crowd", "key"))
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.crowd") / CELL))
+    homes = shared.groupBy("node").agg(home.alias("home"), F.sort_array(F.collect_set("key")).alias("keys"))
+    homes = homes.select("node", F.xxhash64("home.key", block).alias("cell"), F.slice("keys", 1, LEAST_KEYS).alias("least_keys"))
+    placed = materialize(shared.select("key", "node").join(homes, "node").join(nodes.select("node", "size", *SKETCH), "node"))
+    # A pair with several keys in common is taken at the least of them where that is known.
+    once = F.coalesce(F.array_min(F.array_intersect("x.least_keys", "y.least_keys")), F.col("x.key")) == F.col("x.key")
+    met = (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node")) & _may_link(percent) & once
+    cells = F.xxhash64(F.least("x.cell", "y.cell"), F.greatest("x.cell", "y.cell"))
+    pairs = placed.alias("x").join(placed.alias("y"), met)
+    pairs = materialize(pairs.select(F.col("x.node").alias("x_node"), F.col("y.node").alias("y_node"), cells.alias("cells")).distinct())
+    pairs = pairs.withColumn("unit", F.pmod("cells", F.lit(pairs.count() // PAIRS + 1))).drop("cells")
+
+    members = materialize(pairs.select("unit", F.explode(F.array("x_node", "y_node")).alias("node")).distinct())
+    wanted = members.select("node").distinct().join(nodes, "node").select(F.col("first_doc").alias("doc_id")).distinct()
+    texts = source.join(light(wanted), "doc_id", "left_semi").select("text")
+    sets = texts.mapInArrow(_sets(words), "node long, elements array<long>")
+    both = members.join(sets, "node").groupBy("unit").cogroup(pairs.groupBy("unit"))
+    return materialize(both.applyInPandas(_verify(percent), "x_node long, y_node long, joins boolean"))
+
+
+def linked_texts(documents: DataFrame, percent: int = 80, words: int = 5) -> tuple[DataFrame, DataFrame]:
+    """All links of ``documents`` (doc_id long, text string), as the members of classes and the links between these.
+
+    Documents with equal shingle sets are a class. Members: doc_id, n_shingles, node (the class, null without shingles),
+    first_doc (its least doc_id), copies (its rows with a doc_id). Links: x_node, y_node, joins, a row for each two classes
+    of at least ``percent`` Jaccard similarity; the links with ``joins`` alone connect the same groups.
     """
     source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = f"doc_id long, size long, node long, {', '.join(f'{p} long' for p in SKETCH)}"
     features = materialize(source.mapInArrow(_features(words), schema))
     described = features.filter("size > 0").groupBy("node")
-    nodes = light(described.agg(F.min("doc_id").alias("first_doc"), *[F.min(c).alias(c) for c in ("size", *SKETCH)]))
+    firsts = [F.min("doc_id").alias("first_doc"), F.count("doc_id").alias("copies")]
+    nodes = light(described.agg(*firsts, *[F.min(c).alias(c) for c in ("size", *SKETCH)]))
     # Keys outnumber the documents by far and most occur once. They are derived again where needed rather than stored.
     keyed = source.filter("doc_id IS NOT NULL").mapInArrow(_keys(percent, words), "key long, doc_id long")
     met = keyed.groupBy("key").count().filter("count > 1").select("key")
-    shared = keyed.join(met, "key", "left_semi").join(features.select("doc_id", "node"), "doc_id")
-    shared = materialize(shared.select("key", "node").distinct())
+    shared = keyed.join(met, "key", "left_semi").join(features.filter("size > 0").select("doc_id", "node"), "doc_id")
+    links = _links(materialize(shared.select("key", "node").distinct()), nodes, source, percent, words)
+    rows = features.select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("node")).alias("node"))
+    return rows.join(nodes.select("node", "first_doc", "copies"), "node", "left"), links
 
-    wanted = shared.select("node").distinct().join(nodes, "node").select(F.col("first_doc").alias("doc_id")).distinct()
-    texts = source.join(light(wanted), "doc_id", "left_semi").select("text")
-    sets = materialize(texts.mapInArrow(_sets(words), "node long, elements array<long>"))
 
-    pair = [F.col("x.node").alias("x_node"), F.col("y.node").alias("y_node"), F.col("x.first_doc").alias("a"), F.col("y.first_doc").alias("b")]
-    # The hub of a key is its node that meets most others anywhere: the likely original of a group of edited copies.
-    crowds = shared.groupBy("key").agg(F.count("*").alias("crowd")).filter("crowd > 1")
-    central = shared.join(crowds, "key").groupBy("node").agg(F.sum("crowd").alias("meets"))
-    hubs = shared.join(central, "node").groupBy("key").agg(F.max_by("node", F.struct("meets", "node")).alias("hub"))
-    stars = shared.join(hubs, "key").filter("node <> hub").select("node", "hub").distinct()
-    stars = stars.toDF("one", "other").join(nodes.alias("x"), F.col("one") == F.col("x.node"))
-    stars = stars.join(nodes.alias("y"), F.col("other") == F.col("y.node"))
-    links = materialize(_verified(stars.filter(_may_link(percent)).select(*pair), sets, percent))
-
-    groups = components(links)
-    parts = nodes.select("node", "first_doc").join(groups.withColumnRenamed("node", "member"), F.col("first_doc") == F.col("member"), "left")
-    parts = light(parts.select("node", F.coalesce("root", "first_doc").alias("part")))
-    grouped = shared.join(parts, "node")
-    mixed = grouped.groupBy("key").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).filter("lo <> hi").select("key")
-    grouped = materialize(grouped.join(mixed, "key", "left_semi").join(nodes, "node"))
-    across = grouped.alias("x").join(
-        grouped.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.part") < F.col("y.part")) & _may_link(percent)
-    )
-    more = materialize(_verified(across.select(*pair).distinct(), sets, percent))
-    roots = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
-
-    named = nodes.select("node", "first_doc").join(roots.withColumnRenamed("node", "member"), F.col("first_doc") == F.col("member"), "left")
-    named = named.select("node", F.coalesce("root", "first_doc").alias("component"))
-    rows = features.select("doc_id", "size", F.when(F.col("size") > 0, F.col("node")).alias("node"))
-    return rows.join(named, "node", "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+def link_documents(documents: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
+    """Per row of ``documents`` (doc_id long, text string): doc_id, n_shingles, component_id, n_links.
+
+    n_shingles is the number of distinct ``words``-word shingles; a text with fewer words is one shingle. component_id is
+    the least doc_id reachable by links of at least ``percent`` Jaccard similarity, the document's own included. n_links
+    is the number of other documents with a link to this one, exact copies included. Null and blank texts have no shingles
+    and no links. Rows with a null doc_id keep it, get the component of their equals if any have an id, else null, and
+    neither have nor count as links. Rows that share a doc_id count as one document in the groups.
+    """
+    members, links = linked_texts(documents, percent, words)
+    classes = light(members.filter("node IS NOT NULL").select("node", "first_doc", "copies").distinct())
+    x, y = (classes.select(F.col("node").alias(f"{s}_node"), F.col("first_doc").alias(e)) for s, e in (("x", "a"), ("y", "b")))
+    roots = components(links.filter("joins").join(x, "x_node").join(y, "y_node").select("a", "b"))
+    ways = links.select("x_node", "y_node").unionByName(links.select(F.col("y_node").alias("x_node"), F.col("x_node").alias("y_node")))
+    near = ways.join(classes.select(F.col("node").alias("y_node"), "copies"), "y_node").groupBy("x_node").agg(F.sum("copies").alias("near"))
+    rows = members.join(near, F.col("node") == F.col("x_node"), "left").join(roots.withColumnRenamed("node", "member"), F.col("first_doc") == F.col("member"), "left")
+    count = F.when(F.col("doc_id").isNotNull(), F.coalesce(F.col("copies") - 1 + F.coalesce("near", F.lit(0)), F.lit(0)))
+    return rows.select("doc_id", "n_shingles", F.coalesce("root", "first_doc", "doc_id").alias("component_id"), count.alias("n_links"))
 
 
 def keep_one_per_group(documents: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:

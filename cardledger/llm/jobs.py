@@ -33,7 +33,7 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents linked by at least 85 % of their distinct 4-word shingles."""
+    """Each document's number of links, by at least 85 % of the distinct 4-word shingles, and the group that these form."""
     return jaccard_join.link_documents(_read(spark, folder, "documents"), percent=85, words=4)
 
 

@@ -38,8 +38,11 @@ def test_groups_equal_brute_force(spark, percent, k):
                 words[place] = f"n{rng.integers(0, 99)}"
             rows.append((len(rows), " ".join(words)))
     frame = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.link_documents(frame, percent, k).collect()}
-    assert found == brute_groups(rows, percent, k)
+    linked = jaccard_join.link_documents(frame, percent, k).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in linked} == brute_groups(rows, percent, k)
+    sets = {i: shingles(text, k) for i, text in rows}
+    similar = lambda a, b: a and b and 100 * len(a & b) >= percent * len(a | b)
+    assert {r.doc_id: r.n_links for r in linked} == {i: sum(i != j and bool(similar(sets[i], sets[j])) for j in sets) for i in sets}
 
 
 def test_groups_of_rows_without_id_and_of_no_rows(spark):
