@@ -31,23 +31,39 @@ BLOCKS = frozenset(
 UNREAD = frozenset("head script style noscript template svg math select button textarea iframe object canvas audio video title".split())
 AROUND = frozenset("nav footer aside form menu dialog".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in a tag's class, id or role that name such surroundings.
+HEAD = frozenset("base link meta noscript script style template title head html".split())
+# Whole names in a tag's class, id or role that stand for such surroundings.
 AROUND_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|comments?|"
+    r"(?<!\S)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|comments?|"
     r"commentlist|replies|disqus|sidebar|menu|nav\w*|breadcrumbs?|footer|masthead|share|sharing|social|related|newsletter|"
-    r"subscribe|subscription|pagination|login|signup|search|widget|toolbar|complementary|contentinfo)(?=$|[\s_-])",
+    r"subscribe|subscription|pagination|login|signup|search|widget|toolbar|complementary|contentinfo)(?!\S)",
     re.IGNORECASE,
 )
 LONG, SHORT = 200, 70
 MANY_STOP_WORDS, SOME_STOP_WORDS, MOSTLY_LINKS = 0.30, 0.15, 0.4
 
 
+@dataclass
+class Element:
+    """An open tag; ``named``: only its names speak against it, which does not count if it turns out to hold the article."""
+
+    tag: str
+    role: str
+    named: bool = False
+    holds_article: bool = False
+
+
 @dataclass
 class Block:
     text: str
     link_share: float
-    around: bool
+    within: bool
     article: bool
+    named: list[Element]
+
+    @property
+    def around(self) -> bool:
+        return self.within or any(not element.holds_article for element in self.named)
 
 
 class _Blocks(HTMLParser):
@@ -55,7 +71,8 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []
+        self.open: list[Element] = []
+        self.articles: set[str] = set()
         self.counts = {"unread": 0, "around": 0, "article": 0}
         self.links = 0
         self.parts: list[str] = []
@@ -66,10 +83,12 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             share = self.linked / len(text)
-            self.blocks.append(Block(text, share, self.counts["around"] > 0, self.counts["article"] > 0))
+            self.blocks.append(Block(text, share, self.counts["around"] > 0, self.counts["article"] > 0, [e for e in self.open if e.named]))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD:
+            self._end_head()
         if tag in BLOCKS:
             self._end_block()
         elif tag == "br":
@@ -81,28 +100,40 @@ class _Blocks(HTMLParser):
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")) if attrs else ""
         if tag in UNREAD:
             role = "unread"
-        elif tag in AROUND or tag == "header" and not self.counts["article"] or names and tag != "body" and AROUND_NAMES.search(names):
+        elif tag in AROUND or tag == "header" and not self.counts["article"]:
             role = "around"
         else:
             role = "article" if tag in ("article", "main") else ""
-        self.open.append((tag, role))
+        named = role in ("", "article") and tag not in ("body", "html") and bool(names and AROUND_NAMES.search(names))
+        self.open.append(Element(tag, role, named))
         if role:
             self.counts[role] += 1
+        if role == "article" and tag not in self.articles and not self.counts["around"]:  # later ones may be comments
+            self.articles.add(tag)
+            for element in self.open:
+                element.holds_article = True
+
+    def _end_head(self) -> None:
+        """The end tag of <head> may be left out: whatever cannot stand in it ends it."""
+        if self.open and self.open[-1].tag == "head":
+            self.handle_endtag("head")
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_block()
         if tag == "a":
             self.links = 0
-        if any(tag == name for name, _ in self.open):
+        if any(tag == element.tag for element in self.open):
             while True:
-                name, role = self.open.pop()
-                if role:
-                    self.counts[role] -= 1
-                if name == tag:
+                element = self.open.pop()
+                if element.role:
+                    self.counts[element.role] -= 1
+                if element.tag == tag:
                     break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.counts["unread"]:
             self.parts.append(data)
             self.linked += self.links * len(data.strip())
