@@ -1,8 +1,10 @@
 """Main text of web pages by block rules in two passes.
 
 A page falls into blocks at its block-level tags. The first pass decides blocks from where they stand (menus, footers,
-notices and the like go, the parts of an article stay), from the share of their text in links, and from their length and
-share of stop words. The second pass gives each short block left open the label of the nearest decided one.
+notices and the like go), from the share of their text in links, and from their length and share of stop words; a page in a
+language without stop words here is judged by length and links alone. The second pass gives each short block left open the
+label of the nearest decided one. Standing in an article is added evidence: it decides blocks that are left open, unless
+all that is decided around them in the article goes.
 """
 
 from __future__ import annotations
@@ -143,19 +145,39 @@ class _Blocks(HTMLParser):
         self._end_block()
 
 
-def _decided(block: Block) -> bool | None:
-    """Whether a block is main text, or None for short blocks that could be either."""
-    if block.around or not block.article and block.link_share > MOSTLY_LINKS:
+def _stop_words(text: str) -> tuple[int, int]:
+    """How many words of a text are stop words, and how many words it has."""
+    words = text.lower().split()
+    return sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words), len(words)
+
+
+def _decided(block: Block, share: float | None) -> bool | None:
+    """Whether a block is main text, or None if it could be either; share: of stop words, None where they tell nothing."""
+    if block.around or block.link_share > MOSTLY_LINKS:
         return False
-    if block.article:
-        return True
-    words = block.text.lower().split()
-    share = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
     if len(block.text) < SHORT:
         return None
-    if share >= MANY_STOP_WORDS or len(block.text) >= LONG and share >= SOME_STOP_WORDS:
+    if share is None or share >= MANY_STOP_WORDS or len(block.text) >= LONG and share >= SOME_STOP_WORDS:
         return True
-    return None if share >= SOME_STOP_WORDS else False
+    return None if share >= SOME_STOP_WORDS or block.article else False
+
+
+def _labels(blocks: list[Block]) -> list[bool | None]:
+    counts = [_stop_words(block.text) for block in blocks]
+    prose = [c for c, b in zip(counts, blocks, strict=True) if len(b.text) >= SHORT and not b.around and b.link_share <= MOSTLY_LINKS]
+    known_language = sum(n for n, _ in prose) >= MANY_STOP_WORDS * sum(n for _, n in prose)
+    labels = [_decided(b, n / of if known_language else None) for b, (n, of) in zip(blocks, counts, strict=True)]
+    inside = [i for i, block in enumerate(blocks) if block.article and not block.around]
+    before, after = {}, {}
+    for places, near in ((inside, before), (inside[::-1], after)):
+        last = None
+        for i in places:
+            near[i] = last
+            last = last if labels[i] is None else labels[i]
+    for i in inside:
+        if labels[i] is None:
+            labels[i] = before[i] is not False or after[i] is not False
+    return labels
 
 
 def main_text(html: str) -> str:
@@ -164,7 +186,7 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     blocks = parser.blocks
-    labels = [_decided(block) for block in blocks]
+    labels = _labels(blocks)
     known = [i for i, label in enumerate(labels) if label is not None]
     kept, at = [], 0
     for i, block in enumerate(blocks):
