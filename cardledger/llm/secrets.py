@@ -29,6 +29,8 @@ _WORD = re.compile(r"\S+")
 _PERCENT = re.compile(r"%[0-9A-Fa-f]{2}")
 _ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)+={0,2}")
+_PIECE = re.compile(r"[A-Za-z0-9+/_=-]+")
 # The most bytes that the layers of one text may take together; beyond it a span of kind "oversize" stands for the rest.
 LAYER_LIMIT = 1 << 25
 
@@ -78,6 +80,32 @@ def _decoded(run: str) -> bytes | None:
     return data if _inflated(data, 0) is not None or _readable(data) is not None else None
 
 
+def _joined(text: str, wrapped: re.Match[str]) -> tuple[int, int, bytes] | None:
+    """The bytes of base64 that is wrapped over lines: all of one length but for the first and the last."""
+    pieces = list(_PIECE.finditer(text, *wrapped.span()))
+    width = len(pieces[1][0])
+    count = next((i for i, piece in enumerate(pieces[1:], 1) if len(piece[0]) != width), len(pieces) - 1) + 1
+    for last in range(count, max(count - 2, 1), -1):  # the last line may be a word of the text that follows
+        run = "".join(piece[0] for piece in pieces[:last])
+        data = _decoded(run)
+        if data:
+            return pieces[0].start(), pieces[last - 1].end(), data
+    return None
+
+
+def _base64_runs(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """Stretches of base64 and their bytes; lines that decode together are one stretch."""
+    at = 0
+    while run := _BASE64.search(text, at):
+        wrapped = _WRAPPED.match(text, run.start())
+        whole = _joined(text, wrapped) if wrapped else None
+        if whole is None and (data := _decoded(run[0])):
+            whole = run.start(), run.end(), data
+        if whole:
+            yield whole
+        at = whole[1] if whole else run.end()
+
+
 def _unwrapped(text: str, limit: int) -> Iterator[tuple[int, int, str | None]]:
     """Encoded stretches of a text and what they hold; None for more than the limit."""
     escaped = _ESCAPE.search(text)
@@ -88,15 +116,14 @@ def _unwrapped(text: str, limit: int) -> Iterator[tuple[int, int, str | None]]:
             if escaped and _ESCAPE.search(word[0]):
                 plain = _ESCAPE.sub(lambda m: chr(int(m[1] or m[2], 16)), word[0])
                 yield word.start(), word.end(), plain.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-    if any(_decoded(run[0]) for word in _long_words(text) for run in _BASE64.finditer(word)):
-        for run in _BASE64.finditer(text):
-            if data := _decoded(run[0]):
-                while (more := _inflated(data, limit)) is not None and len(more) <= limit:
-                    data = more
-                if more is not None:
-                    yield run.start(), run.end(), None
-                elif (plain := _readable(data)) is not None:
-                    yield run.start(), run.end(), plain
+    if any(_BASE64.search(word) for word in _long_words(text)):
+        for start, end, data in _base64_runs(text):
+            while (more := _inflated(data, limit)) is not None and len(more) <= limit:
+                data = more
+            if more is not None:
+                yield start, end, None
+            elif (plain := _readable(data)) is not None:
+                yield start, end, plain
 
 
 def hidden_spans(text: str) -> list[Span]:
