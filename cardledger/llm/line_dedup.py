@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from cardledger.llm.tables import light
 from cardledger.session import materialize
 
+# Short lines are boilerplate from MIN_SITES sites on, or half of all sites where these are few; lines of LONG_WORDS words
+# hardly repeat by chance, and FEW_SITES are enough.
 MIN_SITES = 10
+FEW_SITES = 3
+LONG_WORDS = 50
 LOG_BUCKETS = 11
 ERROR = 3 * 1.04 / 2 ** (LOG_BUCKETS / 2)
 
@@ -22,27 +26,39 @@ def _hashed(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _site() -> Column:
+    return F.xxhash64(F.coalesce(F.col("source").cast("string"), F.lit("")))
+
+
 def _lines(documents: DataFrame) -> DataFrame:
-    """One row per line that is not blank: its hash, site and document."""
+    """One row per line that is not blank: its hash, whether it is long, its site and document."""
     lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
-    site = F.xxhash64(F.coalesce(F.col("source").cast("string"), F.lit("")))
-    return documents.select("doc_id", site.alias("site"), F.explode(F.transform(lines, _hashed)).alias("line"))
+    long = lambda line: (F.length(line) >= 2 * LONG_WORDS - 1) & (F.size(F.split(F.trim(line), r"\s+")) >= LONG_WORDS)
+    each = F.transform(lines, lambda line: F.struct(_hashed(line).alias("line"), long(line).alias("long")))
+    return documents.select("doc_id", _site().alias("site"), F.explode(each).alias("each")).select("doc_id", "site", "each.*")
 
 
-def boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes of the lines that occur on ``min_sites`` sites or more: line, first_doc (the least doc_id that has it)."""
+def boilerplate(documents: DataFrame, min_sites: int | None = None) -> DataFrame:
+    """Hashes of the lines that enough sites share: line, first_doc (the least doc_id that has it).
+
+    Enough are ``min_sites``, by default MIN_SITES or half of all sites if that is less, and FEW_SITES for long lines.
+    """
+    if min_sites is None:
+        min_sites = min(MIN_SITES, max(FEW_SITES, documents.select(_site()).distinct().count() // 2))
     lines = _lines(documents)
-    spread = lines.groupBy("line").agg(F.hll_sketch_agg("site", LOG_BUCKETS).alias("sites"), F.min("doc_id").alias("first_doc"))
-    spread = spread.select("line", "first_doc", F.hll_sketch_estimate("sites").alias("about"))
-    spread = materialize(spread.filter(F.col("about") >= min_sites * (1 - ERROR) - 1))
-    near = F.col("about") <= min_sites * (1 + ERROR) + 1
-    exact = lines.join(light(spread.filter(near).select("line")), "line", "left_semi").select("line", "site").distinct()
-    exact = exact.groupBy("line").count().filter(F.col("count") >= min_sites).select("line")
-    return spread.filter(~near).drop("about").unionByName(spread.drop("about").join(exact, "line", "left_semi"))
+    least = F.when(F.col("long"), min(FEW_SITES, min_sites)).otherwise(min_sites)
+    spread = lines.groupBy("line").agg(F.hll_sketch_agg("site", LOG_BUCKETS).alias("sites"), F.min("doc_id").alias("first_doc"), F.max("long").alias("long"))
+    spread = spread.select("line", "first_doc", least.alias("least"), F.hll_sketch_estimate("sites").alias("about"))
+    spread = materialize(spread.filter(F.col("about") >= F.col("least") * (1 - ERROR) - 1))
+    near = F.col("about") <= F.col("least") * (1 + ERROR) + 1
+    exact = lines.join(light(spread.filter(near).select("line")), "line", "left_semi").select("line", "long", "site").distinct()
+    exact = exact.groupBy("line", "long").count().filter(F.col("count") >= least).select("line")
+    found = spread.select("line", "first_doc")
+    return spread.filter(~near).select("line", "first_doc").unionByName(found.join(exact, "line", "left_semi"))
 
 
-def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """``documents`` (doc_id, text, source, any others) without lines that ``min_sites`` sites share.
+def remove_boilerplate(documents: DataFrame, min_sites: int | None = None) -> DataFrame:
+    """``documents`` (doc_id, text, source, any others) without the lines that ``boilerplate`` finds.
 
     The document with the least doc_id keeps such a line, so that no text is lost altogether. Lines are compared without
     outer spaces; blank lines stay. A last column, removed_lines, counts what went from each document. Null texts stay

@@ -86,6 +86,13 @@ def test_leaks_exact_and_edited(spark):
     assert decontamination.leaks(frame, bench.limit(0)).count() == 0
 
 
+def test_shared_lines_of_few_sources(spark):
+    long = " ".join(f"word{i}" for i in range(50))
+    rows = [(i, f"own {i}\n{long if i < 3 else i}\n{'All rights reserved.' if i > 3 else i}\n{'rare' if i < 3 else i}", f"site{i}") for i in range(8)]
+    found = {r.doc_id: r.removed_lines for r in line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {0: 0, 1: 1, 2: 1, 3: 0, 4: 0, 5: 1, 6: 1, 7: 1}
+
+
 @pytest.mark.parametrize(("copies", "others"), [(9, 0), (1000, 1)])
 def test_edited_leaks_in_many_documents(spark, copies, others):
     rng = np.random.default_rng(8)
