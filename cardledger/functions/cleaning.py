@@ -42,7 +42,7 @@ NULL_TOKENS = (
 # lie below U+3001.
 WHITESPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
-_DATE_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+_DATE_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 _NUMBER_SHAPE = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 _ZERO_SHAPE = r"\A[+-]?(0+[.]?0*|[.]0+)([eE][+-]?[0-9]+)?\z"
 # An exponent so negative that the number rounds to zero.
@@ -53,6 +53,7 @@ _FOUR_DIGITS = r"\A[0-9]{4}\z"
 # Magnitude limits of the warehouse's money and rate columns.
 MONEY_LIMIT = 10**10
 RATE_LIMIT = 10**6
+INSTALMENT_LIMIT = 2**15
 # What a number too long for 38 digits reads as: over every limit, so the checks report it.
 TOO_LARGE = Decimal(10**30)
 
@@ -73,7 +74,7 @@ def base_text(c: Column) -> Column:
 
 
 def parse_date(text: Column) -> Column:
-    """Day/month/four-digit-year text as a date; anything else, or an impossible date, is NULL."""
+    """Day/month/four-digit-year text as a date; anything else, an impossible date or year 0000, is NULL."""
     return F.when(text.rlike(_DATE_SHAPE), F.try_to_date(text, "d/M/yyyy"))
 
 
@@ -138,6 +139,12 @@ def parse_decimal(number: Column, scale: int) -> Column:
     return F.coalesce(number.try_cast(wide), unfit.cast(wide))
 
 
+def narrow_instalment(value: Column) -> Column:
+    """Cast an instalment number to the warehouse's smallint, failing rather than wrapping on overflow."""
+    too_large = F.raise_error(F.lit("instalment number too large for smallint"))
+    return F.when(value >= INSTALMENT_LIMIT, too_large).otherwise(value.cast("smallint")).cast("smallint")
+
+
 def narrow(value: Column, precision: int, scale: int, limit: int) -> Column:
     """Cast to the warehouse type, failing rather than returning NULL on overflow."""
     return F.when(
@@ -152,7 +159,9 @@ def instalment_text(text: Column) -> Column:
 
 
 def instalment_part(text: Column, part: int) -> Column:
-    """Instalment number (part 1) or count (part 2) of `X/Y` text, else NULL; fails beyond a smallint."""
-    number = F.regexp_extract(text, _INSTALMENT_SHAPE, part).try_cast("smallint")
-    too_large = F.raise_error(F.lit("instalment number too large for smallint")).cast("smallint")
-    return F.when(text.rlike(_INSTALMENT_SHAPE), F.coalesce(number, too_large))
+    """Instalment number (part 1) or count (part 2) of `X/Y` text, else NULL.
+
+    The result is an int, so that the checks see a number too large for the warehouse; any beyond an int is its largest.
+    """
+    number = F.regexp_extract(text, _INSTALMENT_SHAPE, part).try_cast("int")
+    return F.when(text.rlike(_INSTALMENT_SHAPE), F.coalesce(number, F.lit(2**31 - 1)))

@@ -39,7 +39,7 @@ def _text(name: str) -> Column:
 def clean_expressions() -> dict[str, Column]:
     """Cleaned value of each staging column, computed from the raw text columns.
 
-    Money and rate are wide decimals here; `narrow_types` casts them to the
+    Money, rate and instalments are wide here; `narrow_types` casts them to the
     warehouse types once the constraint checks have seen them.
     """
     usd = C.number_text(_text("valor_usd_str"))
@@ -86,15 +86,15 @@ def stage(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
 
 
 def narrow_types(df: DataFrame) -> DataFrame:
-    """Cast money to decimal(12,2) and the rate to decimal(10,4), failing on overflow."""
+    """Cast money to decimal(12,2), the rate to decimal(10,4) and instalments to smallint, failing on overflow."""
     casts = {
         "valor_brl": (12, 2, C.MONEY_LIMIT),
         "valor_usd": (12, 2, C.MONEY_LIMIT),
         "cotacao": (10, 4, C.RATE_LIMIT),
     }
-    return df.withColumns(
-        {name: C.narrow(F.col(name), *spec) for name, spec in casts.items() if name in df.columns}
-    )
+    narrowed = {name: C.narrow(F.col(name), *spec) for name, spec in casts.items()}
+    narrowed |= {name: C.narrow_instalment(F.col(name)) for name in ("num_parcela", "total_parcelas")}
+    return df.withColumns({name: value for name, value in narrowed.items() if name in df.columns})
 
 
 def kept(staged: DataFrame) -> DataFrame:
@@ -236,9 +236,11 @@ def fx_zero_view(lines: DataFrame) -> DataFrame:
 
 def instalment_view(lines: DataFrame) -> DataFrame:
     text = _text("parcela_texto")
-    return lines.select(
-        F.col("parcela_texto").alias("parcela_raw"),
-        C.instalment_text(text).alias("parcela_texto"),
-        C.instalment_part(text, 1).alias("num_parcela"),
-        C.instalment_part(text, 2).alias("total_parcelas"),
+    return narrow_types(
+        lines.select(
+            F.col("parcela_texto").alias("parcela_raw"),
+            C.instalment_text(text).alias("parcela_texto"),
+            C.instalment_part(text, 1).alias("num_parcela"),
+            C.instalment_part(text, 2).alias("total_parcelas"),
+        )
     )

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.session import materialize
@@ -107,46 +107,59 @@ def salted_lookup(fact: DataFrame, members: DataFrame, keys: Sequence[str], id_c
     return join_members(tagged, spread, [*keys, "_salt"]).drop("_salt", "_hot")
 
 
+def with_rows_ahead(
+    counts: DataFrame, groups: Sequence[str], order: Sequence[Column], count_col: str, ahead_col: str, total_col: str
+) -> DataFrame:
+    """Add how many rows of its group come before each row in `order`, and how many the group has.
+
+    `counts` has one row per group and ordering value, which stands for `count_col` rows. They are spread by range
+    and summed within each partition. Only a group that reaches over partitions needs the sums of the others, and
+    there are fewer such groups than partitions, so these sums are few and broadcast.
+    """
+    groups = list(groups)
+    ordered = counts.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    ordered = materialize(ordered.withColumn("_part", F.spark_partition_id()))
+    here = Window.partitionBy("_part", *groups)
+    before = here.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ordered.groupBy("_part", *groups).agg(F.sum(count_col).alias("_size"))
+    whole = Window.partitionBy(*groups)
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    wide = (
+        sizes.withColumns(
+            {
+                "_parts": F.count(F.lit(1)).over(whole),
+                "_earlier": F.coalesce(F.sum("_size").over(earlier), F.lit(0)),
+                "_whole": F.sum("_size").over(whole),
+            }
+        )
+        .filter("_parts > 1")
+        .drop("_parts", "_size")
+    )
+    placed = ordered.withColumns(
+        {"_ahead": F.coalesce(F.sum(count_col).over(before), F.lit(0)), "_size": F.sum(count_col).over(here)}
+    )
+    placed = join_members(placed, F.broadcast(wide), ["_part", *groups])
+    return placed.withColumns(
+        {
+            ahead_col: F.col("_ahead") + F.coalesce("_earlier", F.lit(0)),
+            total_col: F.coalesce("_whole", "_size"),
+        }
+    ).drop("_part", "_ahead", "_size", "_earlier", "_whole")
+
+
 def rank_desc(
     df: DataFrame, group_cols: Sequence[str], value_col: str, rank_col: str, broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
     """Add `rank_col` = rank() within `group_cols` by `value_col` descending, NULL ranking first.
 
-    Same result as a window partitioned by the groups, without putting a whole
-    group in one task: the rows are first reduced to one row per (group, value)
-    with its count, those are range-partitioned and sorted in rank order (equal
-    keys always share a partition), each row counts the rows ahead of it inside
-    its partition, and the totals of earlier partitions (one row per partition
-    and group) complete the count.  The ranks are then looked up by (group,
-    value), splitting values shared by very many rows over several tasks.
+    Same result as a window partitioned by the groups, without putting a whole group in one task: `df`, written once,
+    is reduced to one row per (group, value) with its count, and the rows ahead of each make its rank. The ranks are
+    then looked up by (group, value), splitting values shared by very many rows over several tasks.
     """
     groups = list(group_cols)
     missing = F.col(value_col).isNull()
-    keyed = df.withColumns({"_has": ~missing, "_val": F.coalesce(F.col(value_col), F.lit(0))})
-    order = [*groups, F.col("_has").asc(), F.col("_val").desc()]
+    keyed = materialize(df.withColumns({"_has": ~missing, "_val": F.coalesce(F.col(value_col), F.lit(0))}))
     per_value = keyed.groupBy(*groups, "_has", "_val").agg(F.count(F.lit(1)).alias("_n"))
-    ordered = per_value.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered = materialize(ordered.withColumn("_part", F.spark_partition_id()))
-    ahead_here = F.coalesce(
-        F.sum("_n").over(
-            Window.partitionBy("_part", *groups)
-            .orderBy(F.col("_has").asc(), F.col("_val").desc())
-            .rowsBetween(Window.unboundedPreceding, -1)
-        ),
-        F.lit(0),
-    )
-    sizes = ordered.groupBy("_part", *groups).agg(F.sum("_n").alias("_size"))
-    earlier = sizes.select(
-        "_part",
-        *groups,
-        F.coalesce(
-            F.sum("_size").over(Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_earlier"),
-    )
-    ranks = (
-        ordered.withColumn("_ahead", ahead_here)
-        .join(F.broadcast(earlier), ["_part", *groups])
-        .select(*groups, "_has", "_val", (F.lit(1) + F.col("_earlier") + F.col("_ahead")).cast("int").alias(rank_col))
-    )
+    placed = with_rows_ahead(per_value, groups, [F.col("_has").asc(), F.col("_val").desc()], "_n", "_before", "_all")
+    ranks = placed.select(*groups, "_has", "_val", (F.col("_before") + 1).cast("int").alias(rank_col))
     return lookup(keyed, ranks, [*groups, "_has", "_val"], rank_col, broadcast_rows).drop("_has", "_val")

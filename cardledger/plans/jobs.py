@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardledger.operators import clean, facts
 from cardledger.operators import dimensions as D
-from cardledger.plans import dashboard, history, load, reports, views
+from cardledger.plans import dashboard, history, insights, instalments, load, refunds, reports, views
 from cardledger.session import scratch_path
 from cardledger.sources import landing, roundtrip, staging, statement_files
 from cardledger.sources.warehouse import QUARANTINE_TABLE, TABLES, Warehouse
@@ -193,6 +193,49 @@ def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_distinct_counts(_loaded(spark, folder))
 
 
+# Findings on cards and merchants.
+
+
+def recurring_charges(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.recurring_charges(_loaded(spark, folder))
+
+
+def unify_cards(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.unify_cards(_loaded(spark, folder))
+
+
+def suggest_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.suggest_categories(_loaded(spark, folder))
+
+
+def unusual_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.unusual_purchases(_loaded(spark, folder))
+
+
+def compare_periods(
+    spark: SparkSession,
+    folder: str,
+    date_from: dt.date = dt.date(2025, 9, 1),
+    date_to: dt.date = dt.date(2025, 11, 30),
+    categories: tuple[str, ...] = ("Supermercado", "Restaurante", "Farmácia"),
+) -> DataFrame:
+    """Everyday purchases of all stored cards in a period (by default autumn 2025) against as many days before."""
+    cards = views.list_cards(landing.read_stored_state(spark, folder).holders)
+    return insights.compare_periods(_loaded(spark, folder), date_from, date_to, categories, cards)
+
+
+def match_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    return refunds.match_refunds(_loaded(spark, folder))
+
+
+def upcoming_installments(spark: SparkSession, folder: str) -> DataFrame:
+    return instalments.upcoming_installments(_loaded(spark, folder), landing.read_files(spark, folder))
+
+
+def installment_plans(spark: SparkSession, folder: str) -> DataFrame:
+    return instalments.installment_plans(_loaded(spark, folder), landing.read_files(spark, folder))
+
+
 # Dimensions, facts and checks of one load, computed without publishing.
 
 

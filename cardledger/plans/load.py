@@ -16,6 +16,7 @@ only its own tasks.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -194,13 +195,53 @@ def run_load(
     `kept` may carry the already cleaned kept lines of `lines`, to skip cleaning.
     With `record_violations`, broken rules are noted in the log row of a run that is
     published all the same, unless a value does not fit the warehouse's types.
+    A run that fails for any other reason logs an ERRO row with its message, then raises.
     """
     clock = (lambda: now) if now is not None else dt.datetime.now
     started = clock()
     run_id = next_run_id(files, state, warehouse)
-    stored = stored_dimensions(state, warehouse)
     if run_name is None:
         run_name = "ETL_INCREMENTAL" if incremental else schemas.FULL_RUN_NAME
+    run = _Run(spark, warehouse, run_id, run_name, started, clock)
+    try:
+        return _load(run, lines, files, state, incremental, broadcast_rows, kept, record_violations)
+    except Exception as error:
+        run.log_error(str(error))
+        raise
+
+
+@dataclass(frozen=True)
+class _Run:
+    """A load run in progress and its way to the load log."""
+
+    spark: SparkSession
+    warehouse: Warehouse
+    run_id: int
+    name: str
+    started: dt.datetime
+    clock: Callable[[], dt.datetime]
+
+    def log(self, read: int, loaded: int, rejected: int, status: str, note: str | None) -> Row:
+        audit = _audit_row(self.run_id, self.name, read, loaded, rejected, self.started, self.clock(), status, note)
+        self.warehouse.write("meta_carga", self.spark.createDataFrame([audit], schemas.LOAD_LOG), self.run_id)
+        return audit
+
+    def log_error(self, note: str) -> Row:
+        return self.log(0, 0, 0, schemas.STATUS_ERROR, note)
+
+
+def _load(
+    run: _Run,
+    lines: DataFrame,
+    files: DataFrame,
+    state: StoredState,
+    incremental: bool,
+    broadcast_rows: int,
+    kept: DataFrame | None,
+    record_violations: bool,
+) -> LoadResult:
+    warehouse, run_id = run.warehouse, run.run_id
+    stored = stored_dimensions(state, warehouse)
 
     scope = files.select("arquivo")
     if incremental:
@@ -222,7 +263,7 @@ def run_load(
     if note is None:
         if kept is None:
             kept = stage_table(clean.kept(clean.stage(lines)).drop("motivo"), "kept")
-        star = build_star(kept, stored, run_id, _first_fact_id(warehouse), started, broadcast_rows)
+        star = build_star(kept, stored, run_id, _first_fact_id(warehouse), run.started, broadcast_rows)
         violations = star_violations(star).collect()
         if violations:
             recorded = "constraint violations: " + "; ".join(
@@ -236,16 +277,14 @@ def run_load(
             ).first()
 
     if note is not None:
-        audit = _audit_row(run_id, run_name, 0, 0, 0, started, clock(), schemas.STATUS_ERROR, note)
-        warehouse.write("meta_carga", spark.createDataFrame([audit], schemas.LOAD_LOG), run_id)
+        audit = run.log_error(note)
         tables = _table_counts(stored, None)
         return LoadResult(run_id, schemas.STATUS_ERROR, audit, tables, None)
 
     _publish(warehouse, star, lines, scope, run_id)
     read, rejected = int(counts.lidos), int(counts.rejeitados)
     status = schemas.STATUS_OK if rejected == 0 and recorded is None else schemas.STATUS_PARTIAL
-    audit = _audit_row(run_id, run_name, read, read - rejected, rejected, started, clock(), status, recorded)
-    warehouse.write("meta_carga", spark.createDataFrame([audit], schemas.LOAD_LOG), run_id)
+    audit = run.log(read, read - rejected, rejected, status, recorded)
     per_file = _per_file(warehouse, run_id, scope)
     dropped = {
         r.motivo: r.qtd_linhas for r in clean.reject_counts(warehouse.published(QUARANTINE_TABLE, [run_id])).collect()
@@ -327,7 +366,7 @@ def published_facts(warehouse: Warehouse, state: StoredState | None = None) -> D
     """The published facts with their natural keys, by joining the published dimensions.
 
     `state` adds the stored members the warehouse was loaded on top of.  Dates
-    and categories are small; cards and merchants are left to the optimizer
+    are bounded by the calendar; the other members are left to the optimizer
     (broadcast when their statistics are small, else a shuffle join with
     adaptive skew handling).
     """
@@ -344,7 +383,7 @@ def published_facts(warehouse: Warehouse, state: StoredState | None = None) -> D
     return (
         fact.join(F.broadcast(dates), "id_data")
         .join(holders, "id_titular")
-        .join(F.broadcast(categories), "id_categoria")
+        .join(categories, "id_categoria")
         .join(merchants, "id_estabelecimento")
     )
 

@@ -32,6 +32,9 @@ class Filters:
     date_to: dt.date | None = None
 
 
+CARD = ("nome_titular", "final_cartao")
+
+
 def _card_label() -> Column:
     return M.card_label(F.col("nome_titular"), F.col("final_cartao"))
 
@@ -70,7 +73,7 @@ def _member_filter(df: DataFrame, column: Column, values: tuple[str, ...]) -> Da
         return df.filter(column.isin(*values))
     spark = df.sparkSession
     picked = spark.createDataFrame([(v,) for v in values], "_picked string")
-    return df.join(F.broadcast(picked), column == F.col("_picked"), "left_semi")
+    return df.join(picked, column == F.col("_picked"), "left_semi")
 
 
 def apply_filters(lines: DataFrame, filters: Filters, use_categories: bool = True) -> DataFrame:
@@ -153,11 +156,16 @@ def view_top_categories(base: DataFrame, limit: int = 8) -> DataFrame:
 
 
 def view_spend_by_card(base: DataFrame) -> DataFrame:
-    """Purchase value and count per card label; largest first, no purchases first of all."""
+    """Purchase value and count per card; largest first, no purchases first of all.
+
+    A card is its holder's name and digits, here as in the other views: those without digits have no label but
+    stay apart.
+    """
     buy = M.is_purchase(_brl())
     return (
-        base.groupBy(_card_label().alias("titular"))
+        base.groupBy(*CARD)
         .agg(_money(M.sum_if(buy, _brl()), "total_compras"), F.count_if(buy).alias("qtd_compras"))
+        .select(_card_label().alias("titular"), "total_compras", "qtd_compras")
         .orderBy(F.col("total_compras").desc_nulls_first(), "titular")
     )
 
@@ -207,13 +215,14 @@ def view_weekday(base: DataFrame) -> DataFrame:
     )
 
 
+def _card_months(base: DataFrame) -> DataFrame:
+    months = base.groupBy(*CARD, cal.year_month(F.col("data")).alias("ano_mes"))
+    return months.agg(_money(M.sum_if(M.is_purchase(_brl()), _brl()), "total_compras"))
+
+
 def view_card_month(base: DataFrame) -> DataFrame:
-    """Purchase value per card label and purchase month."""
-    return (
-        base.groupBy(_card_label().alias("titular"), cal.year_month(F.col("data")).alias("ano_mes"))
-        .agg(_money(M.sum_if(M.is_purchase(_brl()), _brl()), "total_compras"))
-        .orderBy("ano_mes", "titular")
-    )
+    """Purchase value per card and purchase month."""
+    return _card_months(base).select(_card_label().alias("titular"), "ano_mes", "total_compras").orderBy("ano_mes", "titular")
 
 
 def view_card_month_matrix(base: DataFrame, months: list[str]) -> DataFrame:
@@ -222,11 +231,12 @@ def view_card_month_matrix(base: DataFrame, months: list[str]) -> DataFrame:
     The month list is explicit so that the pivot needs no extra pass to find it.
     """
     return (
-        view_card_month(base)
-        .groupBy("titular")
+        _card_months(base)
+        .groupBy(*CARD)
         .pivot("ano_mes", months)
         .agg(F.first("total_compras"))
         .fillna(0)
+        .select(_card_label().alias("titular"), *[F.col(f"`{month}`") for month in months])
         .orderBy("titular")
     )
 
@@ -237,11 +247,12 @@ def _refunds(lines: DataFrame, filters: Filters) -> DataFrame:
 
 
 def view_refunds_by_card(lines: DataFrame, filters: Filters) -> DataFrame:
-    """Refund count and total per card label; the category filter does not apply."""
+    """Refund count and total per card; the category filter does not apply."""
     return (
         _refunds(lines, filters)
-        .groupBy(_card_label().alias("titular"))
+        .groupBy(*CARD)
         .agg(F.count(F.lit(1)).alias("qtd"), _money(F.sum(_brl()), "total_estorno"))
+        .select(_card_label().alias("titular"), "qtd", "total_estorno")
         .withColumn("total_estorno_abs", F.abs("total_estorno"))
         .orderBy("total_estorno", "titular")
     )

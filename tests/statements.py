@@ -37,3 +37,9 @@ def write(folder, name, rows, header=HEADER, order=None):
 def write_golden(folder):
     write(folder, "Fatura_2025-03-20.csv", MARCH)
     write(folder, "Fatura_2025-05-20.csv", MAY)
+
+
+def landed(spark, rows, name="Fatura_2025-03-20_1.csv"):
+    """Landed lines of one file from `;`-separated rows, or of several from a dict of file name to rows."""
+    files = rows if isinstance(rows, dict) else {name: rows}
+    return spark.createDataFrame([(f, *r.split(";")) for f, rs in files.items() for r in rs], schemas.STATEMENT_LINE)

@@ -31,8 +31,8 @@ def test_trim_strips_unicode_space_only_at_the_ends(spark):
 
 
 def test_dates_day_month_four_digit_year(spark):
-    values = ["5/3/2025", "05/03/2025", "31/02/2025", "2025-03-05", "05/03/25", "13/13/2025", "0/1/2025", "5/3/02025", None]
-    expected = [dt.date(2025, 3, 5), dt.date(2025, 3, 5), None, None, None, None, None, None, None]
+    values = ["5/3/2025", "05/03/2025", "31/02/2025", "2025-03-05", "05/03/25", "13/13/2025", "0/1/2025", "5/3/02025", "1/1/0000", "1/1/0001", None]
+    expected = [dt.date(2025, 3, 5), dt.date(2025, 3, 5), None, None, None, None, None, None, None, dt.date(1, 1, 1), None]
     assert apply(spark, values, C.parse_date) == expected
 
 

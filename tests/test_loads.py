@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardledger import schemas
 from cardledger.operators import clean
 from cardledger.operators import dimensions as D
-from cardledger.plans import jobs, load
+from cardledger.plans import jobs, load, reports
 from cardledger.sources import landing
 from cardledger.sources.warehouse import Warehouse
 
@@ -142,3 +142,27 @@ def test_rejected_lines_come_from_the_quarantine(spark, folder):
     columns = rejects.columns[:-1]
     assert sorted(map(str, rejects.drop("motivo").collect())) == sorted(map(str, kept.select(*columns).collect()))
     assert {r.motivo for r in rejects.select("motivo").distinct().collect()} <= {"titular_ausente"}
+
+
+def test_an_instalment_too_large_fails_the_load_but_no_report(spark, scratch):
+    warehouse = Warehouse(spark, os.path.join(scratch, "warehouse"))
+    landed = small_landing(spark, "Fatura_a.csv", ["1/2/2023;ANA;1;c;LOJA A;1/99999;0;0;10", "1/2/2023;ANA;1;c;LOJA A;99999999999/2;0;0;5"])
+    result = load.run_load(spark, *landed, load.empty_state(spark), warehouse)
+    assert result.status == "ERRO" and "num_parcela numeric x1" in result.audit.observacao and "total_parcelas numeric x1" in result.audit.observacao
+    assert [(r.nome_categoria, r.total_compras_brl) for r in reports.top_categories(clean.loaded_lines(landed[0])).collect()] == [("c", 15)]
+
+
+def test_a_run_that_breaks_leaves_its_error_in_the_log(spark, scratch, monkeypatch):
+    warehouse = Warehouse(spark, os.path.join(scratch, "warehouse"))
+    landed = small_landing(spark, "Fatura_a.csv", ["1/2/2023;ANA;1;c;LOJA A;1/2;0;0;10"])
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(load, "_publish", fail)
+    with pytest.raises(OSError, match="disk full"):
+        load.run_load(spark, *landed, load.empty_state(spark), warehouse)
+    monkeypatch.undo()
+    row = warehouse.log().first()
+    assert (row.status, row.registros_lidos, row.registros_cargados, row.observacao) == ("ERRO", 0, 0, "disk full")
+    assert load.run_load(spark, *landed, load.empty_state(spark), warehouse).run_id == row.id_carga + 1

@@ -19,6 +19,8 @@ def normal(value):
         return format(value.normalize(), "f") if value == value.to_integral() else str(value.normalize())
     if isinstance(value, (dt.date, dt.datetime)):
         return value.isoformat()
+    if isinstance(value, list):
+        return tuple(map(normal, value))
     if isinstance(value, float):
         return round(value, 9)
     return value

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cardledger.operators import clean
 from cardledger.plans import dashboard, jobs, views
 from cardledger.sources import landing
+from tests.statements import landed
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +83,15 @@ def test_refresh_job_returns_every_panel_row(spark, data_dir):
     assert [r["titular"] for r in shown["view_refunds_by_card"]] == refunds
     kpis = jobs.view_kpis(spark, folder, selection).first()
     assert shown["view_kpis"][0]["qtd_transacoes"] == kpis.qtd_transacoes < jobs.view_kpis(spark, folder).first().qtd_transacoes
+
+
+def test_cards_without_digits_stay_apart(spark):
+    rows = ["1/3/2025;ANA;;c;m;Única;0;0;10", "1/3/2025;RUI;;c;m;Única;0;0;20", "1/4/2025;RUI;;c;m;Única;0;0;-5", "1/4/2025;RUI;7;c;m;Única;0;0;1"]
+    lines = clean.loaded_lines(landed(spark, rows))
+    base = views.filtered_lines(lines, views.Filters())
+    assert [tuple(r) for r in views.view_spend_by_card(base).collect()] == [(None, 20, 1), (None, 10, 1), ("Rui (****0007)", 1, 1)]
+    assert sorted(map(str, (tuple(r)[1:] for r in views.view_card_month(base).collect()))) == sorted(
+        map(str, [("2025-03", Decimal("10.00")), ("2025-03", Decimal("20.00")), ("2025-04", None), ("2025-04", Decimal("1.00"))])
+    )
+    assert sorted(tuple(r)[1:] for r in views.view_card_month_matrix(base, ["2025-03", "2025-04"]).collect()) == [(0, 1), (10, 0), (20, 0)]
+    assert [tuple(r) for r in views.view_refunds_by_card(lines, views.Filters()).collect()] == [(None, 1, -5, 5)]
