@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import bpe, decontamination, jaccard_join, line_dedup, neighbours, page_text, personal_data, quality, secrets, toxicity
+from cardledger.llm import bpe, decontamination, jaccard_join, line_dedup, neighbours, packing, page_text, personal_data, quality, ranked_search, secrets, toxicity
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 GOOD_QUALITY, TOXIC = 0.3, 0.7
 
 
@@ -87,3 +88,14 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail and IP addresses, card and telephone numbers in each document."""
     return personal_data.find(_read(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens, in pieces of at most 4096, stand in sequences of 4096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    return packing.pack_pieces(packing.cut_documents(_read(spark, folder, "documents"), tokenizer, with_ids=False))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for the terms of each benchmark item."""
+    return ranked_search.search(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), k=50)

@@ -17,6 +17,7 @@ BLOCK = 1 << 20
 
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_CASED = _BYTE.copy()
 _BYTE[65:91] = _BYTE[97:123]
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -65,10 +66,10 @@ def _grown(name: str, base: int, n: int) -> np.ndarray:
     return _powers[name][:n]
 
 
-def _block_words(part: np.ndarray, new_text: np.ndarray, gap: np.ndarray, stems: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+def _block_words(part: np.ndarray, new_text: np.ndarray, gap: np.ndarray, stems: tuple[int, ...], values: np.ndarray = _BYTE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes (a row for words and one for each stem length) and start positions of the words of one block.
 
-    new_text: positions where another text begins.
+    new_text: positions where another text begins. values: a number for each byte.
     """
     inside = ~gap[part]
     first = inside.copy()
@@ -80,7 +81,7 @@ def _block_words(part: np.ndarray, new_text: np.ndarray, gap: np.ndarray, stems:
     last[:-1] &= ~inside[1:] | first[1:]
     ends = np.flatnonzero(last)
     sums = np.zeros(len(part) + 1, np.uint64)
-    np.cumsum(_BYTE[part] * _grown("up", _BASE, len(part)), out=sums[1:])
+    np.cumsum(values[part] * _grown("up", _BASE, len(part)), out=sums[1:])
     back = _grown("down", _INVERSE, len(part))[starts]
     hashes = np.empty((1 + len(stems), len(starts)), np.uint64)
     hashes[0] = mix((sums[ends + 1] - sums[starts]) * back)
@@ -89,13 +90,16 @@ def _block_words(part: np.ndarray, new_text: np.ndarray, gap: np.ndarray, stems:
     return hashes, starts
 
 
-def word_hashes(column: pa.Array, bare: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word of all texts in order, and for each text the position of its first word, with the end last."""
-    hashes, firsts = stem_hashes(column, (), bare)
+def word_hashes(column: pa.Array, bare: bool = False, cased: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of all texts in order, and for each text the position of its first word, with the end last.
+
+    With ``cased``, A-Z differ from a-z.
+    """
+    hashes, firsts = stem_hashes(column, (), bare, cased)
     return hashes[0], firsts
 
 
-def stem_hashes(column: pa.Array, stems: tuple[int, ...], bare: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def stem_hashes(column: pa.Array, stems: tuple[int, ...], bare: bool = True, cased: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """As ``word_hashes``, with further rows of hashes for the first so many bytes of each word."""
     gap = _MARK if bare else _SPACE
     data, offsets = text_bytes(column)
@@ -106,7 +110,7 @@ def stem_hashes(column: pa.Array, stems: tuple[int, ...], bare: bool = True) ->
             gaps = np.flatnonzero(gap[data[stop : stop + BLOCK]])
             stop = stop + int(gaps[0]) + 1 if len(gaps) else min(stop + BLOCK, end)
         new_text = offsets[np.searchsorted(offsets, at) : np.searchsorted(offsets, stop)] - at
-        h, s = _block_words(data[at:stop], new_text, gap, stems)
+        h, s = _block_words(data[at:stop], new_text, gap, stems, _CASED if cased else _BYTE)
         hashes.append(h)
         starts.append(s + at)
         at = stop
