@@ -178,16 +178,14 @@ def find_runs(documents: DataFrame) -> DataFrame:
     return whole.groupBy("run_doc", "run_text").agg(F.sort_array(F.collect_list(run)).alias("runs"))
 
 
-def collapse(text: str | None, runs: list[dict] | None) -> str:
+def collapse(text: str, runs: list[dict]) -> str:
     """The words of a text joined by single spaces, without what repeats: of each run only the first period stays."""
-    words = (text or "").encode().split()
-    if runs is not None and len(runs):
-        edges = np.zeros(len(words) + 1, np.int64)
-        for run in runs:
-            edges[run["start"] + run["period"]] += 1
-            edges[run["start"] + run["length"]] -= 1
-        words = [word for word, drop in zip(words, np.cumsum(edges).tolist(), strict=False) if not drop]
-    return b" ".join(words).decode()
+    words = text.encode().split()
+    edges = np.zeros(len(words) + 1, np.int64)
+    for run in runs:
+        edges[run["start"] + run["period"]] += 1
+        edges[run["start"] + run["length"]] -= 1
+    return b" ".join(word for word, drop in zip(words, np.cumsum(edges).tolist(), strict=False) if not drop).decode()
 
 
 def collapse_runs(documents: DataFrame) -> DataFrame:
@@ -198,7 +196,7 @@ def collapse_runs(documents: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def collapsed(texts: pd.Series, runs: pd.Series) -> pd.Series:
-        return pd.Series([collapse(text, found) for text, found in zip(texts, runs, strict=True)], dtype=object)
+        return pd.Series([None if found is None else collapse(text, found) for text, found in zip(texts, runs, strict=True)], dtype=object)
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     same = F.col("doc_id").eqNullSafe(F.col("run_doc")) & (F.xxhash64("text") == F.col("run_text"))
@@ -206,7 +204,10 @@ def collapse_runs(documents: DataFrame) -> DataFrame:
     few = (found.agg(F.sum(F.size("runs"))).first()[0] or 0) <= BROADCAST_ROWS
     rows = texts.join(F.broadcast(found) if few else found, same, "left")
     none = F.array().cast("array<struct<start:bigint,length:bigint,period:bigint>>")
-    return rows.select("doc_id", F.coalesce("runs", none).alias("runs"), collapsed("text", "runs").alias("collapsed"))
+    # Only texts with runs go to Python.
+    shorter = collapsed(F.when(F.col("runs").isNotNull(), F.col("text")), "runs")
+    plain = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
+    return rows.select("doc_id", F.coalesce("runs", none).alias("runs"), F.when(F.col("runs").isNull(), plain).otherwise(shorter).alias("collapsed"))
 
 
 def run_digests(documents: DataFrame) -> DataFrame:
