@@ -405,6 +405,12 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return result.per_file
 
 
+def _rebuilt(spark: SparkSession, folder: str) -> str:
+    """The root of a warehouse rebuilt month by month, once per session and state of the folder."""
+    tables = ["fatura_linhas", "fatura_arquivos"]
+    return staging.written_once(spark, folder, tables, "history", lambda root: rebuild_history(spark, folder, root))
+
+
 def rebuild_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rebuilds the warehouse from nothing, one load run per month of file arrival; one row per run."""
     warehouse = Warehouse(spark, root or scratch_path(spark, "warehouse"))
@@ -413,11 +419,13 @@ def rebuild_history(spark: SparkSession, folder: str, root: str | None = None) -
 
 
 def restated_months(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """How each run of a rebuilt warehouse changed months already reported; without `root`, rebuilds one first."""
-    if root is None:
-        root = scratch_path(spark, "warehouse")
-        rebuild_history(spark, folder, root)
-    return history.restated_months(Warehouse(spark, root))
+    """How each run of a rebuilt warehouse changed months already reported; without `root`, of the session's own."""
+    return history.restated_months(Warehouse(spark, root or _rebuilt(spark, folder)))
+
+
+def summary_as_of(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The headline figures after each run of a rebuilt warehouse; without `root`, of the session's own."""
+    return history.summary_as_of(Warehouse(spark, root or _rebuilt(spark, folder)))
 
 
 def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:

@@ -445,6 +445,25 @@ SUMMARY_LABELS = (
 )
 
 
+def summary_text(figures: DataFrame, *keys: str) -> DataFrame:
+    """Headline figures, one column each, as (kpi, valor) text, eleven rows for each row and its `keys`."""
+    values = [
+        F.concat(F.col("d0").cast("string"), F.lit(" a "), F.col("d1").cast("string")),
+        F.col("n").cast("string"),
+        M.money_text(F.col("compras")),
+        M.money_text(F.col("estornos")),
+        M.money_text(F.col("saldo")),
+        M.money_text(M.ratio(F.col("compras"), F.col("n_compras"), 2)),
+        F.col("cartoes").cast("string"),
+        F.col("categorias").cast("string"),
+        F.col("estabelecimentos").cast("string"),
+        F.col("parceladas").cast("string"),
+        F.col("dolar").cast("string"),
+    ]
+    pairs = [F.struct(F.lit(k).alias("kpi"), v.alias("valor")) for k, v in zip(SUMMARY_LABELS, values)]
+    return figures.select(*keys, F.inline(F.array(*pairs)))
+
+
 def executive_summary(lines: DataFrame) -> DataFrame:
     """Eleven headline figures as (kpi, valor) text, from a single aggregate.
 
@@ -466,21 +485,7 @@ def executive_summary(lines: DataFrame) -> DataFrame:
         F.count_if(_purchase() & F.col("num_parcela").isNotNull()).alias("parceladas"),
         F.count_if(_purchase() & F.col("valor_usd").isNotNull()).alias("dolar"),
     )
-    values = [
-        F.concat(F.col("d0").cast("string"), F.lit(" a "), F.col("d1").cast("string")),
-        F.col("n").cast("string"),
-        M.money_text(F.col("compras")),
-        M.money_text(F.col("estornos")),
-        M.money_text(F.col("saldo")),
-        M.money_text(M.ratio(F.col("compras"), F.col("n_compras"), 2)),
-        F.col("cartoes").cast("string"),
-        F.col("categorias").cast("string"),
-        F.col("estabelecimentos").cast("string"),
-        F.col("parceladas").cast("string"),
-        F.col("dolar").cast("string"),
-    ]
-    pairs = [F.struct(F.lit(k).alias("kpi"), v.alias("valor")) for k, v in zip(SUMMARY_LABELS, values)]
-    return agg.select(F.inline(F.array(*pairs)))
+    return summary_text(agg)
 
 
 def approx_distinct_counts(lines: DataFrame, rsd: float = 0.015) -> DataFrame:

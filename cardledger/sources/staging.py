@@ -11,6 +11,8 @@ invalidate it.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardledger.operators import clean
@@ -28,21 +30,25 @@ def _fingerprint(spark: SparkSession, path: str) -> tuple:
     return (summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime())
 
 
+def written_once(spark: SparkSession, folder: str, tables: Sequence[str], name: str, write: Callable[[str], object]) -> str:
+    """The path where `write` put what it derives from the folder's `tables`, once per session as long as these don't change."""
+    sources = [f"{folder.rstrip('/')}/{table}.parquet" for table in tables]
+    key = (spark.sparkContext.applicationId, name, *sources, *(_fingerprint(spark, source) for source in sources))
+    if key not in _STORED:
+        path = scratch_path(spark, name)
+        write(path)
+        _STORED[key] = path
+    return _STORED[key]
+
+
 def kept_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's kept lines (valid date and amount, holder name or not), stored on first use.
 
     Money and rate keep their wide parsed types so the load's constraint checks
     still see values too large for the warehouse.
     """
-    source = f"{folder.rstrip('/')}/fatura_linhas.parquet"
-    key = (spark.sparkContext.applicationId, source, _fingerprint(spark, source))
-    path = _STORED.get(key)
-    if path is None:
-        path = scratch_path(spark, "kept-lines")
-        kept = clean.kept(clean.stage(landing.read_lines(spark, folder))).drop("motivo")
-        kept.sortWithinPartitions("data").write.parquet(path)
-        _STORED[key] = path
-    return spark.read.parquet(path)
+    kept = clean.kept(clean.stage(landing.read_lines(spark, folder))).drop("motivo").sortWithinPartitions("data")
+    return spark.read.parquet(written_once(spark, folder, ["fatura_linhas"], "kept-lines", lambda path: kept.write.parquet(path)))
 
 
 def loaded_lines(spark: SparkSession, folder: str) -> DataFrame:
