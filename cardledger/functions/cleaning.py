@@ -43,6 +43,8 @@ NULL_TOKENS = (
 WHITESPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
 _DATE_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
+_SHORT_DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z"
+_GROUPED_SHAPE = r"\A[+-]?[0-9]{1,3}(([.][0-9]{3})+,|(,[0-9]{3})+[.])[0-9]+\z"
 _NUMBER_SHAPE = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 _ZERO_SHAPE = r"\A[+-]?(0+[.]?0*|[.]0+)([eE][+-]?[0-9]+)?\z"
 # An exponent so negative that the number rounds to zero.
@@ -78,6 +80,13 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE_SHAPE), F.try_to_date(text, "d/M/yyyy"))
 
 
+def parse_any_date(text: Column) -> Column:
+    """As `parse_date`, and also year-month-day in full width and day/month/yy of this century."""
+    century = F.regexp_replace(text, r"/([0-9]{2})\z", "/20$1")
+    iso = F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.coalesce(parse_date(text), parse_date(F.when(text.rlike(_SHORT_DATE), century)), iso)
+
+
 def title_case(text: Column) -> Column:
     """Upper-case the first letter of each run of letters and lower-case the rest.
 
@@ -122,6 +131,13 @@ def number_text(text: Column) -> Column:
     return F.when(dotted.rlike(_NUMBER_SHAPE), dotted)
 
 
+def any_number_text(text: Column) -> Column:
+    """As `number_text`, but 'R$' may stand first, and thousands marks if the other mark precedes the decimals."""
+    amount = F.when(text.startswith("R$"), F.ltrim(F.substr(text, F.lit(3)), F.lit(WHITESPACE))).otherwise(text)
+    digits = F.regexp_replace(amount, r"[.,](?=.*[.,])", "")
+    return F.coalesce(number_text(amount), number_text(F.when(amount.rlike(_GROUPED_SHAPE), digits)))
+
+
 def is_zero(number: Column) -> Column:
     """True when a validated number text is exactly zero, whatever its length."""
     return number.rlike(_ZERO_SHAPE)

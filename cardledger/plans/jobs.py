@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardledger.operators import clean, facts
 from cardledger.operators import dimensions as D
-from cardledger.plans import dashboard, history, insights, instalments, load, refunds, reports, views
+from cardledger.plans import dashboard, history, insights, instalments, load, publication, received, refunds, repair, reports, views
 from cardledger.session import scratch_path
 from cardledger.sources import landing, roundtrip, staging, statement_files
 from cardledger.sources.warehouse import QUARANTINE_TABLE, TABLES, Warehouse
@@ -405,6 +405,41 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return result.per_file
 
 
+def publish_reports(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Loads every statement, then makes and publishes all standing reports: their names and numbers of rows."""
+    warehouse, result = _full_load(spark, folder, root)
+    return publication.reports_of(spark, result, warehouse, landing.read_stored_state(spark, folder))
+
+
+def load_received(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Loads the files just received and returns the totals per month, updated from their lines alone.
+
+    Without a warehouse at `root`, the landed statements are loaded into a new one first.
+    """
+    if root is None:
+        root = scratch_path(spark, "warehouse")
+        _full_load(spark, folder, root)
+    warehouse, landed = Warehouse(spark, root), scratch_path(spark, "received")
+    run = None
+    if statement_files.land_files(landing.read_received(spark, folder), landed):
+        run = received.load_received(spark, landed, landing.read_stored_state(spark, folder), warehouse)
+    return received.monthly_totals(warehouse, run)
+
+
+def repair_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Appends quarantined lines that can be read after all to the facts, and tells what became of each line.
+
+    Without a warehouse at `root`, the landed statements are loaded into a new one first.
+    """
+    if root is None:
+        root = scratch_path(spark, "warehouse")
+        _full_load(spark, folder, root)
+    warehouse = Warehouse(spark, root)
+    quarantined = load.stage_table(warehouse.published(QUARANTINE_TABLE), "quarantined")
+    repair.repair(spark, landing.read_stored_state(spark, folder), warehouse)
+    return repair.repair_report(quarantined)
+
+
 def _rebuilt(spark: SparkSession, folder: str) -> str:
     """The root of a warehouse rebuilt month by month, once per session and state of the folder."""
     tables = ["fatura_linhas", "fatura_arquivos"]

@@ -17,12 +17,15 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger import schemas
+from cardledger.functions import calendar as cal
+from cardledger.functions import money as M
 from cardledger.operators import clean
 from cardledger.operators import dimensions as D
 from cardledger.operators import facts, quality
@@ -30,7 +33,7 @@ from cardledger.operators.keys import BROADCAST_ROWS
 from cardledger.session import scratch_path
 from cardledger.sources import statement_files
 from cardledger.sources.landing import StoredState, check_headers
-from cardledger.sources.warehouse import CLAIMS_TABLE, QUARANTINE_TABLE, RUN, Warehouse
+from cardledger.sources.warehouse import CLAIMS_TABLE, QUARANTINE_TABLE, RUN, TOTALS_TABLE, Warehouse
 
 TABLE_ORDER = ("dim_data", "dim_titular", "dim_categoria", "dim_estabelecimento", "fato_transacao")
 
@@ -188,6 +191,7 @@ def run_load(
     run_name: str | None = None,
     kept: DataFrame | None = None,
     record_violations: bool = False,
+    faulty_files: DataFrame | None = None,
 ) -> LoadResult:
     """Load the landed lines (all files, or with `incremental` only unpublished ones).
 
@@ -195,6 +199,8 @@ def run_load(
     `kept` may carry the already cleaned kept lines of `lines`, to skip cleaning.
     With `record_violations`, broken rules are noted in the log row of a run that is
     published all the same, unless a value does not fit the warehouse's types.
+    With `faulty_files` (arquivo, observacao), files that the caller left out of `files`,
+    a published run's log has one row for each file instead of one for all.
     A run that fails for any other reason logs an ERRO row with its message, then raises.
     """
     clock = (lambda: now) if now is not None else dt.datetime.now
@@ -204,7 +210,7 @@ def run_load(
         run_name = "ETL_INCREMENTAL" if incremental else schemas.FULL_RUN_NAME
     run = _Run(spark, warehouse, run_id, run_name, started, clock)
     try:
-        return _load(run, lines, files, state, incremental, broadcast_rows, kept, record_violations)
+        return _load(run, lines, files, state, incremental, broadcast_rows, kept, record_violations, faulty_files)
     except Exception as error:
         run.log_error(str(error))
         raise
@@ -221,11 +227,24 @@ class _Run:
     started: dt.datetime
     clock: Callable[[], dt.datetime]
 
-    def log(self, read: int, loaded: int, rejected: int, status: str, note: str | None) -> Row:
-        audit = _audit_row(self.run_id, self.name, read, loaded, rejected, self.started, self.clock(), status, note)
+    def row(self, read: int, loaded: int, rejected: int, status: str, note: str | None) -> Row:
+        return _audit_row(self.run_id, self.name, read, loaded, rejected, self.started, self.clock(), status, note)
+
+    def log(self, *outcome: int | str | None) -> Row:
+        audit = self.row(*outcome)
         self.warehouse.write("meta_carga", self.spark.createDataFrame([audit], schemas.LOAD_LOG), self.run_id)
         return audit
 
+    def log_files(self, loaded: DataFrame, faulty: DataFrame) -> None:
+        """One row for each file: those loaded with their counts, faulty ones as ERRO with their fault."""
+        partly = F.col("registros_rejeitados") > 0
+        status = F.when(partly, schemas.STATUS_PARTIAL).otherwise(schemas.STATUS_OK)
+        rows = loaded.withColumns({"status": status, "observacao": F.lit(None).cast("string")})
+        none = {c: F.lit(0) for c in ("registros_lidos", "registros_cargados", "registros_rejeitados")}
+        rows = rows.unionByName(faulty.select("arquivo", "observacao").withColumns({**none, "status": F.lit(schemas.STATUS_ERROR)}))
+        times = {"inicio_carga": F.lit(self.started), "fim_carga": F.lit(self.clock())}
+        self.warehouse.write("meta_carga", rows.withColumns(times), self.run_id)
+
     def log_error(self, note: str) -> Row:
         return self.log(0, 0, 0, schemas.STATUS_ERROR, note)
 
@@ -239,6 +258,7 @@ def _load(
     broadcast_rows: int,
     kept: DataFrame | None,
     record_violations: bool,
+    faulty_files: DataFrame | None,
 ) -> LoadResult:
     warehouse, run_id = run.warehouse, run.run_id
     stored = stored_dimensions(state, warehouse)
@@ -284,8 +304,12 @@ def _load(
     _publish(warehouse, star, lines, scope, run_id)
     read, rejected = int(counts.lidos), int(counts.rejeitados)
     status = schemas.STATUS_OK if rejected == 0 and recorded is None else schemas.STATUS_PARTIAL
-    audit = run.log(read, read - rejected, rejected, status, recorded)
     per_file = _per_file(warehouse, run_id, scope)
+    if faulty_files is None:
+        audit = run.log(read, read - rejected, rejected, status, recorded)
+    else:
+        audit = run.row(read, read - rejected, rejected, status, recorded)
+        run.log_files(per_file, faulty_files)
     dropped = {
         r.motivo: r.qtd_linhas for r in clean.reject_counts(warehouse.published(QUARANTINE_TABLE, [run_id])).collect()
     }
@@ -295,12 +319,31 @@ def _load(
 def _publish(warehouse: Warehouse, star: Star, lines: DataFrame, scope: DataFrame, run_id: int) -> None:
     """Write the run's partitions, file claims first; they stay invisible until the log row exists."""
     warehouse.write(CLAIMS_TABLE, scope, run_id)
-    warehouse.write("dim_data", star.dates.filter("novo").drop("novo"), run_id)
-    warehouse.write("dim_titular", star.holders.filter("novo").drop("novo"), run_id)
-    warehouse.write("dim_categoria", star.categories.filter("novo").drop("novo"), run_id)
-    warehouse.write("dim_estabelecimento", star.merchants.filter("novo").drop("novo"), run_id)
-    warehouse.write("fato_transacao", clean.narrow_types(star.facts), run_id)
-    warehouse.write(QUARANTINE_TABLE, clean.quarantine(lines), run_id)
+    tables = {
+        "dim_data": star.dates.filter("novo").drop("novo"),
+        "dim_titular": star.holders.filter("novo").drop("novo"),
+        "dim_categoria": star.categories.filter("novo").drop("novo"),
+        "dim_estabelecimento": star.merchants.filter("novo").drop("novo"),
+        "fato_transacao": clean.narrow_types(star.facts),
+        QUARANTINE_TABLE: clean.quarantine(lines),
+        TOTALS_TABLE: monthly_sums(star.facts),
+    }
+    # The tables don't depend on each other, so their jobs share the cluster.
+    with ThreadPoolExecutor(len(tables)) as pool:
+        for written in [pool.submit(warehouse.write, name, rows, run_id) for name, rows in tables.items()]:
+            written.result()
+
+
+def monthly_sums(lines: DataFrame) -> DataFrame:
+    """Lines, purchases, refunds and the largest purchase per month of the purchase date."""
+    brl = F.col("valor_brl")
+    buy = M.is_purchase(brl)
+    return lines.groupBy(cal.year_month(F.col("data")).alias("ano_mes")).agg(
+        F.count(F.lit(1)).alias("linhas"),
+        M.sum_if(buy, brl).alias("total_compras_brl"),
+        M.sum_if(M.is_refund(brl), brl).alias("total_estornos_brl"),
+        F.max(F.when(buy, brl)).alias("maior_compra_brl"),
+    )
 
 
 def _table_counts(stored: dict, star: Star | None) -> list[Row]:

@@ -163,6 +163,17 @@ QUARANTINE = T.StructType(
 # Which run claimed which statement file (the run id is the partition column).
 FILE_CLAIMS = T.StructType([T.StructField("arquivo", T.StringType())])
 
+# One run's facts added up per purchase month; the runs' rows add up to the current totals.
+MONTHLY_TOTALS = T.StructType(
+    [
+        T.StructField("ano_mes", T.StringType()),
+        T.StructField("linhas", T.LongType()),
+        T.StructField("total_compras_brl", T.DecimalType(22, 2)),
+        T.StructField("total_estornos_brl", T.DecimalType(22, 2)),
+        T.StructField("maior_compra_brl", T.DecimalType(12, 2)),
+    ]
+)
+
 WAREHOUSE_TABLES = {
     "dim_data": DIM_DATE,
     "dim_titular": DIM_HOLDER,

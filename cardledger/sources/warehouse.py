@@ -23,10 +23,12 @@ PARTITIONS = {"fato_transacao": ("ano",)}
 
 QUARANTINE_TABLE = "linhas_quarentena"
 CLAIMS_TABLE = "arquivos_carga"
+TOTALS_TABLE = "totais_mensais"
 
 TABLES = dict(schemas.WAREHOUSE_TABLES)
 TABLES[QUARANTINE_TABLE] = schemas.QUARANTINE
 TABLES[CLAIMS_TABLE] = schemas.FILE_CLAIMS
+TABLES[TOTALS_TABLE] = schemas.MONTHLY_TOTALS
 
 
 def _with_run(schema: T.StructType) -> T.StructType:
