@@ -6,7 +6,8 @@ difference of two sets from below, allow a link. Every candidate pair of differe
 sets are one node throughout, so exact copies cost no pairs.
 
 For the verification the nodes are dealt into cells, those of a crowd together, and the sets of two cells meet once for all
-pairs between them. So a set travels once for each cell that it has candidates in, and not once for each pair.
+pairs between them. So a set travels once for each cell that it has candidates in, and not once for each pair, and no table
+holds a row for each pair of a crowd: a task counts the links of its nodes and names a partner for each.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from cardledger.session import materialize
 
 SKETCH = ("p0", "p1", "p2", "p3")
 CELL = 400
+# Nodes at a key up to which their pairs are listed.
+FEW = 16
 LEAST_KEYS = 16
 PAIRS = 1000
 _SKETCH_SALT = np.uint64(0x5851F42D4C957F2D)
@@ -94,74 +97,112 @@ def _may_link(percent: int) -> Column:
     return sizes & ((100 + percent) * apart <= (100 - percent) * total)
 
 
+def _candidates(members: pd.DataFrame, tasks: pd.DataFrame, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs to verify, as positions in ``members``: those listed, and all between crowded cells that sizes and sketches allow."""
+    listed = tasks[tasks["x_node"].notna()]
+    place = pd.Index(members["node"])
+    left = [place.get_indexer(listed["x_node"].astype(np.int64))]
+    right = [place.get_indexer(listed["y_node"].astype(np.int64))]
+    sizes = members["elements"].map(len).to_numpy(np.int64)
+    sketches = members[list(SKETCH)].to_numpy(np.int64)
+    cells = members["cell"].to_numpy()
+    for a, b in tasks.loc[tasks["x_node"].isna(), ["a", "b"]].itertuples(index=False):
+        x, y = np.flatnonzero(cells == a), np.flatnonzero(cells == b)
+        for one in x:
+            others = y[y > one] if a == b else y
+            total = sizes[one] + sizes[others]
+            apart = np.bitwise_count((sketches[one] ^ sketches[others]).view(np.uint64)).sum(1, dtype=np.int64)
+            near = 100 * np.minimum(sizes[one], sizes[others]) >= percent * np.maximum(sizes[one], sizes[others])
+            others = others[near & ((100 + percent) * apart <= (100 - percent) * total)]
+            left.append(np.full(len(others), one))
+            right.append(others)
+    return np.concatenate(left), np.concatenate(right)
+
+
 def _verify(percent: int):
-    def run(members: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
-        members = members.drop_duplicates("node")
-        place = pd.Index(members["node"])
+    def run(members: pd.DataFrame, tasks: pd.DataFrame) -> pd.DataFrame:
+        members = members.drop_duplicates("node", ignore_index=True)
         lengths = members["elements"].map(len).to_numpy(np.int64)
         ends = np.cumsum(lengths)
         _, codes = np.unique(np.concatenate([*members["elements"], np.zeros(0, np.int64)]), return_inverse=True)
         own = [codes[end - length : end] for end, length in zip(ends, lengths, strict=True)]
-        inside = np.zeros(len(codes), bool)
-        pairs = pairs.sort_values("x_node")
-        left, right = place.get_indexer(pairs["x_node"]), place.get_indexer(pairs["y_node"])
-        common, at = np.zeros(len(pairs), np.int64), -1
-        for i, (x, y) in enumerate(zip(left.tolist(), right.tolist(), strict=True)):
-            if x != at:
-                inside[:] = False
-                inside[own[x]] = True
-                at = x
-            common[i] = np.count_nonzero(inside[own[y]])
-        linked = 100 * common >= percent * (lengths[left] + lengths[right] - common)
-        root = list(range(len(members)))
-
-        def top(i: int) -> int:
-            while root[i] != i:
-                root[i] = i = root[root[i]]
-            return i
-
-        joins = []
-        for x, y in zip(left[linked].tolist(), right[linked].tolist(), strict=True):
-            x, y = top(x), top(y)
-            joins.append(x != y)
-            root[x] = y
-        return pairs.loc[linked, ["x_node", "y_node"]].assign(joins=np.array(joins, bool))
+        copies, near = members["copies"].to_numpy(np.int64), np.zeros(len(members), np.int64)
+        inside, group = np.zeros(len(codes), bool), np.arange(len(members))
+        left, right = _candidates(members, tasks, percent)
+        order = np.argsort(left, kind="stable")
+        left, right = left[order], right[order]
+        for part in np.split(np.arange(len(left)), np.flatnonzero(np.diff(left)) + 1) if len(left) else []:
+            x, others = left[part[0]], right[part]
+            inside[own[x]] = True
+            starts = np.cumsum(lengths[others]) - lengths[others]
+            common = np.add.reduceat(inside[np.concatenate([own[y] for y in others])], starts, dtype=np.int64)
+            inside[own[x]] = False
+            linked = others[100 * common >= percent * (lengths[x] + lengths[others] - common)]
+            if len(linked):
+                near[x] += copies[linked].sum()
+                near[linked] += copies[x]
+                joined = np.unique(group[np.append(linked, x)])
+                group[np.isin(group, joined)] = joined[0]
+        found = near > 0
+        nodes = members["node"].to_numpy()
+        return pd.DataFrame({"node": nodes[found], "partner": nodes[group[found]], "near": near[found]})
 
     return run
 
 
 def _links(shared: DataFrame, nodes: DataFrame, source: DataFrame, percent: int, words: int) -> DataFrame:
-    """Every link between different nodes once, as x_node, y_node, joins; those with ``joins`` alone connect the same groups."""
+    """What verification finds, by node and the unit of work that saw it: node, partner (of the same group), near.
+
+    Each pair of nodes belongs to one pair of cells. Cells that meet at a crowded key are compared whole, so a crowd costs
+    a row for each two cells and not for each two nodes. Pairs that meet only at keys of few nodes are listed.
+    """
     crowds = shared.groupBy("key").agg(F.count("*").alias("crowd")).filter("crowd > 1")
     shared = materialize(shared.join(crowds, "key"))
     # A node's home is its most crowded key, which most of its candidates have as well.
     home = F.max(F.struct("crowd", "key"))
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.crowd") / CELL))
-    homes = shared.groupBy("node").agg(home.alias("home"), F.sort_array(F.collect_set("key")).alias("keys"))
+    few = F.col("crowd") <= FEW
+    homes = shared.groupBy("node").agg(home.alias("home"), F.sort_array(F.collect_set(F.when(few, F.col("key")))).alias("keys"))
     homes = homes.select("node", F.xxhash64("home.key", block).alias("cell"), F.slice("keys", 1, LEAST_KEYS).alias("least_keys"))
-    placed = materialize(shared.select("key", "node").join(homes, "node").join(nodes.select("node", "size", *SKETCH), "node"))
+    homes = materialize(homes.join(nodes.select("node", "size", "copies", "first_doc", *SKETCH), "node"))
+
+    crowded = shared.filter(~few).join(homes.select("node", "cell"), "node").groupBy("key", "cell").count()
+    meet = (F.col("x.key") == F.col("y.key")) & ((F.col("x.cell") < F.col("y.cell")) | ((F.col("x.cell") == F.col("y.cell")) & (F.col("x.count") > 1)))
+    whole = crowded.alias("x").join(crowded.alias("y"), meet).select(F.col("x.cell").alias("a"), F.col("y.cell").alias("b"))
+    whole = materialize(whole.distinct())
+
+    placed = shared.filter(few).select("key", "node").join(homes, "node")
     # A pair with several keys in common is taken at the least of them where that is known.
     once = F.coalesce(F.array_min(F.array_intersect("x.least_keys", "y.least_keys")), F.col("x.key")) == F.col("x.key")
     met = (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node")) & _may_link(percent) & once
-    cells = F.xxhash64(F.least("x.cell", "y.cell"), F.greatest("x.cell", "y.cell"))
     pairs = placed.alias("x").join(placed.alias("y"), met)
-    pairs = materialize(pairs.select(F.col("x.node").alias("x_node"), F.col("y.node").alias("y_node"), cells.alias("cells")).distinct())
-    pairs = pairs.withColumn("unit", F.pmod("cells", F.lit(pairs.count() // PAIRS + 1))).drop("cells")
-
-    members = materialize(pairs.select("unit", F.explode(F.array("x_node", "y_node")).alias("node")).distinct())
-    wanted = members.select("node").distinct().join(nodes, "node").select(F.col("first_doc").alias("doc_id")).distinct()
+    cells = [F.least("x.cell", "y.cell").alias("a"), F.greatest("x.cell", "y.cell").alias("b")]
+    pairs = pairs.select(F.col("x.node").alias("x_node"), F.col("y.node").alias("y_node"), *cells).distinct()
+    pairs = materialize(pairs.join(light(whole), ["a", "b"], "left_anti").select("x_node", "y_node", "a", "b"))
+
+    # Listed pairs share units of about PAIRS; two crowded cells are a unit of their own.
+    listed = pairs.withColumn("unit", F.pmod(F.xxhash64("a", "b"), F.lit(pairs.count() // PAIRS + 1)))
+    none = F.lit(None).cast("long")
+    tasks = listed.unionByName(whole.select(none.alias("x_node"), none.alias("y_node"), "a", "b", F.xxhash64("a", "b").alias("unit")))
+    of_pairs = listed.select("unit", F.explode(F.array("x_node", "y_node")).alias("node"))
+    sides = whole.select(F.xxhash64("a", "b").alias("unit"), F.explode(F.array("a", "b")).alias("cell"))
+    members = materialize(of_pairs.unionByName(sides.join(homes.select("cell", "node"), "cell").select("unit", "node")).distinct())
+
+    wanted = members.select("node").distinct().join(homes, "node").select(F.col("first_doc").alias("doc_id")).distinct()
     texts = source.join(light(wanted), "doc_id", "left_semi").select("text")
     sets = texts.mapInArrow(_sets(words), "node long, elements array<long>")
-    both = members.join(sets, "node").groupBy("unit").cogroup(pairs.groupBy("unit"))
-    return materialize(both.applyInPandas(_verify(percent), "x_node long, y_node long, joins boolean"))
+    described = sets.join(homes.select("node", "cell", "copies", *SKETCH), "node")
+    both = members.join(described, "node").groupBy("unit").cogroup(tasks.groupBy("unit"))
+    return materialize(both.applyInPandas(_verify(percent), "node long, partner long, near long"))
 
 
 def linked_texts(documents: DataFrame, percent: int = 80, words: int = 5) -> tuple[DataFrame, DataFrame]:
-    """All links of ``documents`` (doc_id long, text string), as the members of classes and the links between these.
+    """The members of classes of ``documents`` (doc_id long, text string), and how the classes are linked.
 
     Documents with equal shingle sets are a class. Members: doc_id, n_shingles, node (the class, null without shingles),
-    first_doc (its least doc_id), copies (its rows with a doc_id). Links: x_node, y_node, joins, a row for each two classes
-    of at least ``percent`` Jaccard similarity; the links with ``joins`` alone connect the same groups.
+    first_doc (its least doc_id), copies (its rows with a doc_id). Links: node, partner, near, one or more rows for each
+    class with a link of at least ``percent`` Jaccard similarity; near adds up to the copies of the classes it is linked to,
+    and the pairs of node and partner connect just the groups that all links form.
     """
     source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = f"doc_id long, size long, node long, {', '.join(f'{p} long' for p in SKETCH)}"
@@ -188,12 +229,11 @@ def link_documents(documents: DataFrame, percent: int = 80, words: int = 5) -> D
     neither have nor count as links. Rows that share a doc_id count as one document in the groups.
     """
     members, links = linked_texts(documents, percent, words)
-    classes = light(members.filter("node IS NOT NULL").select("node", "first_doc", "copies").distinct())
-    x, y = (classes.select(F.col("node").alias(f"{s}_node"), F.col("first_doc").alias(e)) for s, e in (("x", "a"), ("y", "b")))
-    roots = components(links.filter("joins").join(x, "x_node").join(y, "y_node").select("a", "b"))
-    ways = links.select("x_node", "y_node").unionByName(links.select(F.col("y_node").alias("x_node"), F.col("x_node").alias("y_node")))
-    near = ways.join(classes.select(F.col("node").alias("y_node"), "copies"), "y_node").groupBy("x_node").agg(F.sum("copies").alias("near"))
-    rows = members.join(near, F.col("node") == F.col("x_node"), "left").join(roots.withColumnRenamed("node", "member"), F.col("first_doc") == F.col("member"), "left")
+    classes = light(members.filter("node IS NOT NULL").select("node", "first_doc").distinct())
+    x, y = (classes.select(F.col("node").alias(n), F.col("first_doc").alias(e)) for n, e in (("node", "a"), ("partner", "b")))
+    roots = components(links.select("node", "partner").distinct().join(x, "node").join(y, "partner").select("a", "b"))
+    near = links.groupBy(F.col("node").alias("linked")).agg(F.sum("near").alias("near"))
+    rows = members.join(near, F.col("node") == F.col("linked"), "left").join(roots.withColumnRenamed("node", "member"), F.col("first_doc") == F.col("member"), "left")
     count = F.when(F.col("doc_id").isNotNull(), F.coalesce(F.col("copies") - 1 + F.coalesce("near", F.lit(0)), F.lit(0)))
     return rows.select("doc_id", "n_shingles", F.coalesce("root", "first_doc", "doc_id").alias("component_id"), count.alias("n_links"))
 

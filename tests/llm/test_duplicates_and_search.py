@@ -143,3 +143,20 @@ def test_tokens_decode_to_their_text(spark):
     assert decoded == {i: text or "" for i, text in enumerate(texts)}
     encoding = bpe.load_encoding(ranks)
     assert bpe.encode(encoding, texts[3]) == encoding.encode_ordinary(texts[3])
+
+
+def test_a_crowd_of_edited_copies_keeps_every_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CELL", 20)
+    rng = np.random.default_rng(8)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(150):
+        words = base.copy()
+        for place in rng.integers(0, 120, rng.integers(0, 4)):
+            words[place] = f"n{rng.integers(0, 10**6)}"
+        rows.append((i, " ".join(words)))
+    sets = {i: shingles(text, 5) for i, text in rows}
+    near = {i: sum(i != j and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) for j in sets) for i in sets}
+    found = jaccard_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_links for r in found} == near
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(rows, 80, 5)
