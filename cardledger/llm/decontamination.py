@@ -20,6 +20,8 @@ from cardledger.llm.words import mix, pieces, word_hashes
 GRAM = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAST_SCORE = 0.5
+# Longer items are scored as if they had so many words: half of that, word by word, is a quotation in an item of any length.
+FULL_WORDS = 100
 BLOCK_BYTES = 8_000_000
 BITS = 22
 
@@ -61,7 +63,7 @@ class Items:
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
-    """The best local alignment: its share of the score of a full match, and its first and last word in the text."""
+    """The best local alignment: its share of the score of a full match (of FULL_WORDS at most), and its first and last word in the text."""
     n = len(item)
     steps = np.arange(n + 1) * GAP
     row, since = np.zeros(n + 1), np.zeros(n + 1, np.int64)
@@ -80,7 +82,7 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
         top = int(row.argmax())
         if row[top] > best:
             best, first, last = row[top], int(since[top]), i
-    return best / (MATCH * max(n, 1)), first, last
+    return min(1.0, best / (MATCH * min(max(n, 1), FULL_WORDS))), first, last
 
 
 def _matches(items: Items, words: np.ndarray, at: np.ndarray, seed: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
@@ -91,12 +93,11 @@ def _matches(items: Items, words: np.ndarray, at: np.ndarray, seed: np.ndarray)
     order = np.lexsort((at, item))
     item, start, at = item[order], start[order], at[order]
     length = items.lengths[item]
-    # Hits of an item no further apart than its length belong together; a lone one tells nothing of a longer item.
+    # Hits of an item no further apart than its length belong together.
     first = np.flatnonzero(np.concatenate(([True], (np.diff(item) != 0) | (np.diff(at) > length[1:]))))
     end = np.append(first[1:], len(item))
-    told = (end - first > 1) | (length[first] <= 4 * GRAM)
     found: dict[int, tuple[float, int, int]] = {}
-    for a, b in zip(first[told].tolist(), end[told].tolist(), strict=True):
+    for a, b in zip(first.tolist(), end.tolist(), strict=True):
         own, n, best = items.words[item[a]], int(length[a]), found.get(int(item[a]), (0.0, 0, 0))
         if best[0] == 1:
             continue
@@ -108,7 +109,7 @@ def _matches(items: Items, words: np.ndarray, at: np.ndarray, seed: np.ndarray)
         low = max(0, int(max(begins[0], at[a] - n)) - n // 4)
         high = int(min(begins[-1] + n, at[b - 1] + GRAM + n)) + n // 4
         passage = words[low:high]
-        if min(np.isin(own, passage).sum(), np.isin(passage, own).sum()) >= LEAST_SCORE * n:
+        if min(np.isin(own, passage).sum(), np.isin(passage, own).sum()) >= LEAST_SCORE * min(n, FULL_WORDS):
             score, begin, last = align(own, passage)
             found[int(item[a])] = max(best, (score, low + begin, low + last))
     for one, best in found.items():
@@ -119,7 +120,7 @@ def _matches(items: Items, words: np.ndarray, at: np.ndarray, seed: np.ndarray)
 def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages of ``benchmark`` (item_id, text) in ``documents`` (doc_id, text): doc_id, item_id, score, first_word, last_word.
 
-    One row for each document and item whose alignment reaches LEAST_SCORE of a full match, with the place of the best
+    One row for each document and item whose alignment reaches LEAST_SCORE of a full match, or of FULL_WORDS of a longer item, with the place of the best
     passage among the document's words. Null and empty texts, and items of fewer than GRAM words, match nothing. The
     benchmark is a set of queries: it is taken in blocks of BLOCK_BYTES of text, each held by every task in turn.
     """

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from cardledger.llm.tables import light
 from cardledger.session import materialize
 
-# Short lines are boilerplate from MIN_SITES sites on, or half of all sites where these are few; lines of LONG_WORDS words
-# hardly repeat by chance, and FEW_SITES are enough.
-MIN_SITES = 10
+# Short lines are boilerplate from MIN_SITES sites on, however many sites there are; lines of LONG_WORDS words hardly repeat
+# by chance, and FEW_SITES are enough.
+MIN_SITES = 4
 FEW_SITES = 3
 LONG_WORDS = 50
 LOG_BUCKETS = 11
@@ -38,13 +38,11 @@ def _lines(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", _site().alias("site"), F.explode(each).alias("each")).select("doc_id", "site", "each.*")
 
 
-def boilerplate(documents: DataFrame, min_sites: int | None = None) -> DataFrame:
+def boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Hashes of the lines that enough sites share: line, first_doc (the least doc_id that has it).
 
-    Enough are ``min_sites``, by default MIN_SITES or half of all sites if that is less, and FEW_SITES for long lines.
+    Enough are ``min_sites``, and FEW_SITES for long lines.
     """
-    if min_sites is None:
-        min_sites = min(MIN_SITES, max(FEW_SITES, documents.select(_site()).distinct().count() // 2))
     lines = _lines(documents)
     least = F.when(F.col("long"), min(FEW_SITES, min_sites)).otherwise(min_sites)
     spread = lines.groupBy("line").agg(F.hll_sketch_agg("site", LOG_BUCKETS).alias("sites"), F.min("doc_id").alias("first_doc"), F.max("long").alias("long"))
@@ -57,23 +55,26 @@ def boilerplate(documents: DataFrame, min_sites: int | None = None) -> DataFrame
     return spread.filter(~near).select("line", "first_doc").unionByName(found.join(exact, "line", "left_semi"))
 
 
-def remove_boilerplate(documents: DataFrame, min_sites: int | None = None) -> DataFrame:
+def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``documents`` (doc_id, text, source, any others) without the lines that ``boilerplate`` finds.
 
     The document with the least doc_id keeps such a line, so that no text is lost altogether. Lines are compared without
-    outer spaces; blank lines stay. A last column, removed_lines, counts what went from each document. Null texts stay
+    outer spaces; blank lines stay. A last column, removed_lines, counts what went from each document and takes the place of any of that name. Null texts stay
     null, a null source is a site of its own, and rows without a doc_id stay as they are. Every row is kept.
     """
     lines = _lines(documents)
     common = light(boilerplate(documents, min_sites))
     hits = lines.join(common, "line").filter(F.col("doc_id") > F.col("first_doc"))
     hits = hits.groupBy(F.col("doc_id").alias("hit_doc")).agg(F.collect_set("line").alias("hit_lines"))
-    stays = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("hit_lines", _hashed(line)) | (F.trim(line) == ""))
-    all_columns = [documents[c] for c in documents.columns if c != "text"]
-    joined = documents.join(hits, documents["doc_id"] == hits["hit_doc"], "left")
-    cleaned = F.when(F.col("hit_lines").isNull(), documents["text"]).otherwise(F.array_join(stays, "\n"))
+    # The columns of a document travel as one, so that no name among them can clash with those made here.
+    rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("document"))
+    joined = rows.join(hits, F.col("document.doc_id") == F.col("hit_doc"), "left")
+    whole = F.col("document.text")
+    stays = F.filter(F.split(whole, "\n"), lambda line: ~F.array_contains("hit_lines", _hashed(line)) | (F.trim(line) == ""))
+    cleaned = F.when(F.col("hit_lines").isNull(), whole).otherwise(F.array_join(stays, "\n"))
+    joined = joined.select("document", cleaned.alias("cleaned"))
     count = lambda text: F.coalesce(F.size(F.split(text, "\n")), F.lit(0))
-    joined = joined.select(*all_columns, documents["text"].alias("whole_text"), cleaned.alias("text"))
-    removed = F.when(F.col("text") == "", F.size(F.filter(F.split("whole_text", "\n"), lambda line: F.trim(line) != "")))
-    removed = removed.otherwise(count(F.col("whole_text")) - count(F.col("text")))
-    return joined.select(*documents.columns, removed.cast("long").alias("removed_lines"))
+    removed = F.when(F.col("cleaned") == "", F.size(F.filter(F.split(whole, "\n"), lambda line: F.trim(line) != "")))
+    removed = removed.otherwise(count(whole) - count(F.col("cleaned"))).cast("long").alias("removed_lines")
+    columns = [F.col("cleaned").alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns if c != "removed_lines"]
+    return joined.select(*columns, removed)

@@ -55,22 +55,28 @@ class Forest:
             found[:, tree] = -1 - at
         return found
 
-    def search(self, queries: np.ndarray, searched: float) -> Iterator[list[int]]:
-        """For each query the leaves to look through, which hold ``searched`` of the vectors, summed over the trees."""
+    def search(self, queries: np.ndarray, searched: float, least: float = 0.0) -> Iterator[list[int]]:
+        """For each query the leaves to look through, which hold ``searched`` of the vectors, summed over the trees.
+
+        As the leaves of one tree have no vector in common, the search goes on until those of some tree hold ``least`` of
+        the vectors, or all leaves are reached.
+        """
         flat = np.hstack([queries, np.zeros((len(queries), 1))])
         margins = flat @ np.array(self.normals).T - self.offsets if self.normals else np.zeros((len(queries), 0))
         for own in margins.tolist():
-            queue, found, seen = [(-np.inf, root) for root in self.roots], [], 0.0
+            queue, found, seen = [(-np.inf, root, tree) for tree, root in enumerate(self.roots)], [], 0.0
+            held = [0.0] * len(self.roots)
             heapq.heapify(queue)
-            while queue and seen < searched * len(self.roots):
-                cost, at = heapq.heappop(queue)
+            while queue and (seen < searched * len(self.roots) or max(held) < least):
+                cost, at, tree = heapq.heappop(queue)
                 while at >= 0:
                     margin = own[at]
                     near, far = self.sides[at][margin > 0], self.sides[at][margin <= 0]
-                    heapq.heappush(queue, (max(cost, abs(margin)), far))
+                    heapq.heappush(queue, (max(cost, abs(margin)), far, tree))
                     at = near
                 found.append(-1 - at)
                 seen += self.shares[-1 - at]
+                held[tree] += self.shares[-1 - at]
             yield found
 
 
@@ -140,7 +146,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, searched: float
     def leaves_near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                found = forest.search(np.stack(batch["embedding"]), searched)
+                found = forest.search(np.stack(batch["embedding"]), searched, min((k + 1.5) / count, 1 - 0.5 / count))
                 yield pd.DataFrame({"vec_id": batch["vec_id"], "embedding": batch["embedding"], "leaves": list(found)})
 
     schema = "vec_id long, embedding array<double>, leaves array<long>"

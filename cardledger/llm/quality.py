@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.llm.words import pieces, text_bytes
@@ -20,7 +20,6 @@ from cardledger.llm.words import pieces, text_bytes
 CHUNK, HOP, STEP = 256, 224, 4
 DEPTH, FILTERS = 8, 16
 TRAINING_DOCUMENTS = 6000
-TRAINING_CHUNKS = 12
 
 
 @dataclass
@@ -117,8 +116,8 @@ def fit_network(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 6, se
 def train(documents: DataFrame, labels: DataFrame) -> Network:
     """A network from ``labels`` (doc_id, label 0 or 1) of ``documents`` (doc_id, text).
 
-    It learns from TRAINING_DOCUMENTS labelled texts at most, the first by a hash of their id, and from TRAINING_CHUNKS
-    chunks of each, spread over the whole text. Rows with a null label are left out.
+    It learns from TRAINING_DOCUMENTS labelled texts at most, the first by a hash of their id, and from all chunks of each.
+    Rows with a null label are left out.
     """
 
     @F.pandas_udf("binary")
@@ -126,13 +125,12 @@ def train(documents: DataFrame, labels: DataFrame) -> Network:
         def of(text: str | None) -> bytes:
             data = np.frombuffer((text or "").encode(), np.uint8)
             starts = chunk_starts(len(data))
-            starts = starts[np.unique(np.linspace(0, len(starts) - 1, TRAINING_CHUNKS).astype(int))]
             return cut_chunks(data, starts, np.full(len(starts), len(data))).astype(np.uint8).tobytes()
 
         return texts.map(of)
 
-    chosen = labels.filter("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    rows = documents.join(chosen, "doc_id").select("doc_id", "label", sampled("text").alias("chunks"))
+    chosen = labels.select("doc_id", "label").filter("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+    rows = documents.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "label", sampled("text").alias("chunks"))
     rows = sorted(rows.collect(), key=lambda row: (row.doc_id, row.chunks))
     texts = [np.frombuffer(row.chunks, np.uint8).reshape(-1, CHUNK) for row in rows]
     return fit_network(texts, np.array([row.label for row in rows], np.float64))
@@ -150,14 +148,16 @@ def _scores(net: Network, column: pa.Array) -> Iterator[float]:
         yield from (1 / (1 + np.exp(-means.astype(np.float64)))).tolist()
 
 
-def score(documents: DataFrame, net: Network) -> DataFrame:
-    """``documents`` (text, any others) with the probability of good quality as a last column, score.
-
-    Null and empty texts are scored as one blank chunk.
-    """
+def probability(text: Column | str, net: Network) -> Column:
+    """The probability that a text is of good quality. Null and empty texts are scored as one blank chunk."""
 
     @F.arrow_udf("double")
-    def probability(texts: pa.Array) -> pa.Array:
+    def scored(texts: pa.Array) -> pa.Array:
         return pa.array(_scores(net, texts), pa.float64())
 
-    return documents.withColumn("score", probability("text"))
+    return scored(text)
+
+
+def score(documents: DataFrame, net: Network) -> DataFrame:
+    """``documents`` (text, any others) with the probability of good quality as column score, in place of any of that name."""
+    return documents.withColumn("score", probability("text", net))

@@ -160,3 +160,32 @@ def test_a_crowd_of_edited_copies_keeps_every_link(spark, monkeypatch):
     found = jaccard_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.n_links for r in found} == near
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(rows, 80, 5)
+
+
+def test_a_long_quotation_from_a_longer_item_is_a_leak(spark):
+    words = [f"word{i}" for i in range(200)]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    texts = ["own text " * 40 + " ".join(words[70:130]) + " and on", "own text " * 40 + " ".join(words[70:100]) + " and on"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [(r.doc_id, r.first_word, r.last_word) for r in decontamination.leaks(rows, benchmark).collect()] == [(0, 80, 139)]
+
+
+@pytest.mark.parametrize("count", [2, 15, 30, 60])
+def test_small_tables_give_every_neighbour_due(spark, count):
+    rng = np.random.default_rng(count)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(count - 1)]
+    rows.append((count, rows[0][1]))
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(frame, frame, k=20).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [min(20, count - 1)] * count if count > 1 else not found
+
+
+def test_lines_on_few_of_many_sources_go_whatever_the_columns_are_called(spark):
+    rows = [(i, f"own {i}\nSubscribe to our letter", f"site{i % 20}" if i >= 5 else f"site{i}", "a", "b", 7) for i in range(5)]
+    rows += [(i, f"own {i}", f"site{i}", "a", "b", 7) for i in range(5, 20)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, hit_lines string, whole_text string, removed_lines int")
+    found = line_dedup.remove_boilerplate(frame)
+    assert found.columns == ["doc_id", "text", "source", "hit_lines", "whole_text", "removed_lines"]
+    assert {r.doc_id: (r.text, r.hit_lines, r.removed_lines) for r in found.collect() if r.doc_id < 6} == {
+        0: (rows[0][1], "a", 0), **{i: (f"own {i}", "a", 1) for i in range(1, 5)}, 5: ("own 5", "a", 0),
+    }
