@@ -150,6 +150,22 @@ def _verify(percent: int):
     return run
 
 
+def _cells(crowded: DataFrame, lone: DataFrame) -> DataFrame:
+    """The cell of each node, and the first of its keys that few nodes have: node, cell, least_keys.
+
+    Edited copies differ in which of their keys is the most crowded. So each key takes the most crowded one that any of its
+    nodes has, and each node the best of these: that gathers a crowd, which is then dealt into cells of about CELL nodes.
+    """
+    own = crowded.groupBy("node").agg(F.max(F.struct("crowd", "key")).alias("home"))
+    lead = light(crowded.join(own, "node").groupBy("key").agg(F.max("home").alias("home")))
+    gathered = materialize(crowded.join(lead, "key").groupBy("node").agg(F.max("home")["key"].alias("home")))
+    blocks = light(gathered.groupBy("home").agg(F.ceil(F.count("*") / CELL).alias("blocks")))
+    cells = gathered.join(blocks, "home").select("node", F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks")).alias("crowd_cell"))
+    keys = lone.groupBy("node").agg(F.max(F.struct("crowd", "key"))["key"].alias("home"), F.sort_array(F.collect_set("key")).alias("keys"))
+    cell = F.coalesce("crowd_cell", F.xxhash64("home")).alias("cell")
+    return keys.join(cells, "node", "full").select("node", cell, F.slice(F.coalesce("keys", F.array().cast("array<long>")), 1, LEAST_KEYS).alias("least_keys"))
+
+
 def _links(shared: DataFrame, nodes: DataFrame, source: DataFrame, percent: int, words: int) -> DataFrame:
     """What verification finds, by node and the unit of work that saw it: node, partner (of the same group), near.
 
@@ -158,12 +174,8 @@ def _links(shared: DataFrame, nodes: DataFrame, source: DataFrame, percent: int,
     """
     crowds = shared.groupBy("key").agg(F.count("*").alias("crowd")).filter("crowd > 1")
     shared = materialize(shared.join(crowds, "key"))
-    # A node's home is its most crowded key, which most of its candidates have as well.
-    home = F.max(F.struct("crowd", "key"))
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.crowd") / CELL))
     few = F.col("crowd") <= FEW
-    homes = shared.groupBy("node").agg(home.alias("home"), F.sort_array(F.collect_set(F.when(few, F.col("key")))).alias("keys"))
-    homes = homes.select("node", F.xxhash64("home.key", block).alias("cell"), F.slice("keys", 1, LEAST_KEYS).alias("least_keys"))
+    homes = _cells(shared.filter(~few), shared.filter(few))
     homes = materialize(homes.join(nodes.select("node", "size", "copies", "first_doc", *SKETCH), "node"))
 
     crowded = shared.filter(~few).join(homes.select("node", "cell"), "node").groupBy("key", "cell").count()
