@@ -34,13 +34,16 @@ UNREAD = frozenset("head script style noscript template svg math select button t
 AROUND = frozenset("nav footer aside form menu dialog".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEAD = frozenset("base link meta noscript script style template title head html".split())
-# Whole names in a tag's class, id or role that stand for such surroundings.
+# Names in a tag's class, id or role that stand for such surroundings, alone or joined to others by hyphens. A name that
+# says what an element has or lacks (has-sidebar, comments-open, ad-free) doesn't name the element.
 AROUND_NAMES = re.compile(
-    r"(?<!\S)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|comments?|"
+    r"(?<!\S)(?!(?:has|no|not|with|without|is)[-_])(?:\w+[-_]+)*?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|comments?|"
     r"commentlist|replies|disqus|sidebar|menu|nav\w*|breadcrumbs?|footer|masthead|share|sharing|social|related|newsletter|"
-    r"subscribe|subscription|pagination|login|signup|search|widget|toolbar|complementary|contentinfo)(?!\S)",
+    r"subscribe|subscription|pagination|login|signup|search|widget|toolbar|complementary|contentinfo)"
+    r"(?:[-_]+(?!(?:open|closed|free|off|on|enabled|disabled)(?!\S))\w+)*(?!\S)",
     re.IGNORECASE,
 )
+SENTENCE = re.compile(r"(?:\S+\s+){1,}\S*[.!?…][\"'”’»)]*$")
 LONG, SHORT = 200, 70
 MANY_STOP_WORDS, SOME_STOP_WORDS, MOSTLY_LINKS = 0.30, 0.15, 0.4
 
@@ -153,13 +156,15 @@ def _stop_words(text: str) -> tuple[int, int]:
 
 def _decided(block: Block, share: float | None) -> bool | None:
     """Whether a block is main text, or None if it could be either; share: of stop words, None where they tell nothing."""
-    if block.around or block.link_share > MOSTLY_LINKS:
+    if block.around:
         return False
+    if block.link_share > MOSTLY_LINKS:  # in an article a sentence may be a link for the most part
+        return True if block.article and block.link_share < 1 and SENTENCE.match(block.text) else False
     if len(block.text) < SHORT:
         return None
     if share is None or share >= MANY_STOP_WORDS or len(block.text) >= LONG and share >= SOME_STOP_WORDS:
         return True
-    return None if share >= SOME_STOP_WORDS or block.article else False
+    return None if share >= SOME_STOP_WORDS or block.article or not block.link_share and len(block.text) < LONG else False
 
 
 def _labels(blocks: list[Block]) -> list[bool | None]:
@@ -176,7 +181,7 @@ def _labels(blocks: list[Block]) -> list[bool | None]:
             last = last if labels[i] is None else labels[i]
     for i in inside:
         if labels[i] is None:
-            labels[i] = before[i] is not False or after[i] is not False
+            labels[i] = before[i] is not False or after[i] is not False or bool(SENTENCE.match(blocks[i].text))
     return labels
 
 
