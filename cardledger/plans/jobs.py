@@ -342,11 +342,13 @@ def quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
 # Load runs into a new warehouse folder on top of the stored state.
 
 
-def _full_load(spark: SparkSession, folder: str, root: str | None = None):
+def _full_load(spark: SparkSession, folder: str, root: str | None = None, record_violations: bool = False):
     land = landing.read_landing(spark, folder)
     state = landing.read_stored_state(spark, folder)
     warehouse = Warehouse(spark, root or scratch_path(spark, "warehouse"))
-    return warehouse, load.run_load(spark, land.lines, land.files, state, warehouse, kept=_kept(spark, folder))
+    return warehouse, load.run_load(
+        spark, land.lines, land.files, state, warehouse, kept=_kept(spark, folder), record_violations=record_violations
+    )
 
 
 def full_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,11 +416,11 @@ def publish_reports(spark: SparkSession, folder: str, root: str | None = None) -
 def load_received(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Loads the files just received and returns the totals per month, updated from their lines alone.
 
-    Without a warehouse at `root`, the landed statements are loaded into a new one first.
+    Without a warehouse at `root`, the landed statements are loaded into a new one first, broken rules being noted only.
     """
     if root is None:
         root = scratch_path(spark, "warehouse")
-        _full_load(spark, folder, root)
+        _full_load(spark, folder, root, record_violations=True)
     warehouse, landed = Warehouse(spark, root), scratch_path(spark, "received")
     run = None
     if statement_files.land_files(landing.read_received(spark, folder), landed):
@@ -429,11 +431,11 @@ def load_received(spark: SparkSession, folder: str, root: str | None = None) ->
 def repair_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Appends quarantined lines that can be read after all to the facts, and tells what became of each line.
 
-    Without a warehouse at `root`, the landed statements are loaded into a new one first.
+    Without a warehouse at `root`, the landed statements are loaded into a new one first, broken rules being noted only.
     """
     if root is None:
         root = scratch_path(spark, "warehouse")
-        _full_load(spark, folder, root)
+        _full_load(spark, folder, root, record_violations=True)
     warehouse = Warehouse(spark, root)
     quarantined = load.stage_table(warehouse.published(QUARANTINE_TABLE), "quarantined")
     repair.repair(spark, landing.read_stored_state(spark, folder), warehouse)
