@@ -11,7 +11,9 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
+from itertools import chain
 from urllib.parse import unquote
 
 import pandas as pd
@@ -19,20 +21,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Span = tuple[int, int, str]
+# From a stretch of a layer to the characters of the original text that it comes from.
+Place = Callable[[int, int], tuple[int, int]]
+Layer = tuple[str, Place]
 
 KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 
-_WORD = re.compile(r"\S+")
-_PERCENT = re.compile(r"%[0-9A-Fa-f]{2}")
-_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
+_PERCENTS = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
-_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)+={0,2}")
-_PIECE = re.compile(r"[A-Za-z0-9+/_=-]+")
-# The most bytes that the layers of one text may take together; beyond it a span of kind "oversize" stands for the rest.
-LAYER_LIMIT = 1 << 25
+_NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")
+_URL_SAFE = str.maketrans("-_", "+/")
+# How gzip and zlib data begin.
+_COMPRESSED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
+# Decompressed data is scanned in blocks of so many bytes, each with the end of the one before.
+BLOCK = 1 << 22
+OVERLAP = 1 << 16
 
 
 def _long_words(text: str) -> list[str]:
@@ -54,93 +61,132 @@ def base_spans(text: str) -> list[Span]:
     return [(start, end, KINDS[kind]) for start, end, kind in sorted(found, key=lambda s: (s[0], s[2]))]
 
 
-def _inflated(data: bytes, limit: int) -> bytes | None:
-    """Decompressed gzip or zlib bytes, up to one more than the limit; None if the data is neither."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2]) % 31 == 0):
-        return None
+def _inflated(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """Decompressed gzip or zlib data in blocks, of all members one after another, up to the first byte that is neither."""
+    unpack = zlib.decompressobj(47)
     try:
-        return zlib.decompressobj(47).decompress(data, limit + 1)
+        for data in chunks:
+            waiting = True
+            while data or waiting:
+                block = unpack.decompress(data, BLOCK)
+                if block:
+                    yield block
+                waiting = len(block) == BLOCK
+                data = unpack.unconsumed_tail
+                if unpack.eof:
+                    data, unpack = unpack.unused_data, zlib.decompressobj(47)
     except zlib.error:
-        return None
-
-
-def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and sum(c.isprintable() or c.isspace() for c in text) >= 0.95 * len(text) else None
-
-
-def _decoded(run: str) -> bytes | None:
-    """The bytes of a run in either base64 alphabet, if they begin like compressed data or as text."""
-    run = run.rstrip("=")
-    coded = run[: len(run) - (len(run) % 4 == 1)]
-    data = base64.b64decode(coded + "=" * (-len(coded) % 4), b"-_" if "-" in coded or "_" in coded else None)
-    return data if _inflated(data, 0) is not None or _readable(data) is not None else None
-
-
-def _joined(text: str, wrapped: re.Match[str]) -> tuple[int, int, bytes] | None:
-    """The bytes of base64 that is wrapped over lines: all of one length but for the first and the last."""
-    pieces = list(_PIECE.finditer(text, *wrapped.span()))
-    width = len(pieces[1][0])
-    count = next((i for i, piece in enumerate(pieces[1:], 1) if len(piece[0]) != width), len(pieces) - 1) + 1
-    for last in range(count, max(count - 2, 1), -1):  # the last line may be a word of the text that follows
-        run = "".join(piece[0] for piece in pieces[:last])
-        data = _decoded(run)
-        if data:
-            return pieces[0].start(), pieces[last - 1].end(), data
-    return None
-
-
-def _base64_runs(text: str) -> Iterator[tuple[int, int, bytes]]:
-    """Stretches of base64 and their bytes; lines that decode together are one stretch."""
+        return
+
+
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """Blocks of what compressed data holds, however often it was compressed; nothing if it only ever holds itself."""
+    blocks, seen = _inflated(iter([data])), set()
+    while first := next(blocks, b""):
+        blocks = chain([first], blocks)
+        if not next(_inflated(iter([first])), b""):
+            return blocks
+        if first in seen:
+            break
+        seen.add(first)
+        blocks = _inflated(blocks)
+    return iter(())
+
+
+def _as_text(data: bytes) -> str:
+    """Bytes as text in which ASCII is right whatever the encoding: one character a byte, without the zeros of UTF-16."""
+    return data.replace(b"\0", b"").decode("latin-1")
+
+
+def _held(run: str) -> Iterator[str]:
+    """What base64 in either alphabet holds. It is read from each of four places, as a path or a word may stand before it."""
+    run = run.rstrip("=").translate(_URL_SAFE)
+    for skipped in range(4):
+        coded = run[skipped : len(run) - ((len(run) - skipped) % 4 == 1)]
+        data = base64.b64decode(coded + "=" * (-len(coded) % 4))
+        yield _as_text(data)
+        for start in _COMPRESSED.finditer(data):
+            before = b""
+            for block in _unpacked(memoryview(data)[start.start() :]):
+                yield _as_text(before + block)
+                before = (before + block)[-OVERLAP:]
+
+
+def _base64_runs(text: str) -> Iterator[tuple[int, int, str]]:
+    """Stretches of base64; lines below one another are one stretch, up to the first of another length than the second."""
     at = 0
     while run := _BASE64.search(text, at):
-        wrapped = _WRAPPED.match(text, run.start())
-        whole = _joined(text, wrapped) if wrapped else None
-        if whole is None and (data := _decoded(run[0])):
-            whole = run.start(), run.end(), data
-        if whole:
-            yield whole
-        at = whole[1] if whole else run.end()
-
-
-def _unwrapped(text: str, limit: int) -> Iterator[tuple[int, int, str | None]]:
-    """Encoded stretches of a text and what they hold; None for more than the limit."""
-    escaped = _ESCAPE.search(text)
-    if escaped or _PERCENT.search(text):
-        for word in _WORD.finditer(text):
-            if _PERCENT.search(word[0]):
-                yield word.start(), word.end(), unquote(word[0])
-            if escaped and _ESCAPE.search(word[0]):
-                plain = _ESCAPE.sub(lambda m: chr(int(m[1] or m[2], 16)), word[0])
-                yield word.start(), word.end(), plain.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+        lines, at, width = [run[0]], run.end(), 0
+        while not lines[-1].endswith("=") and (line := _NEXT_LINE.match(text, at)):
+            lines.append(line[1])
+            at, width = line.end(), width or len(line[1])
+            if len(line[1]) != width:
+                break
+        yield run.start(), at, "".join(lines)
+
+
+def _unescaped(text: str, escapes: re.Pattern[str], decode: Callable[[str], str], place: Place) -> Layer:
+    """A text with its escapes decoded; its places are those of the characters and whole escapes they come from."""
+    parts, starts, origins, at, length = [], [], [], 0, 0
+    for escape in escapes.finditer(text):
+        for part, origin in ((text[at : escape.start()], at), (decode(escape[0]), escape.start())):
+            parts.append(part)
+            starts.append(length)
+            origins.append(origin)
+            length += len(part)
+        at = escape.end()
+    parts.append(text[at:])
+    starts.append(length)
+    origins.append(at)
+
+    def original(start: int, end: int) -> tuple[int, int]:
+        first, last = bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1
+        begin = origins[first] + (0 if first % 2 else start - starts[first])
+        return place(begin, origins[last + 1] if last % 2 else origins[last] + end - starts[last])
+
+    return "".join(parts), original
+
+
+def _characters(escapes: str) -> str:
+    codes = [int(code, 16) for code in re.split(r"\\[ux]", escapes)[1:]]
+    return "".join(map(chr, codes)).encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def _unwrapped(text: str, place: Place) -> Iterator[Layer]:
+    """The layers right under a text: itself without escapes, and what its base64 holds."""
+    if "%" in text and _PERCENTS.search(text):
+        yield _unescaped(text, _PERCENTS, unquote, place)
+    if "\\" in text and _ESCAPES.search(text):
+        yield _unescaped(text, _ESCAPES, _characters, place)
     if any(_BASE64.search(word) for word in _long_words(text)):
-        for start, end, data in _base64_runs(text):
-            while (more := _inflated(data, limit)) is not None and len(more) <= limit:
-                data = more
-            if more is not None:
-                yield start, end, None
-            elif (plain := _readable(data)) is not None:
-                yield start, end, plain
+        for start, end, run in _base64_runs(text):
+            whole = place(start, end)
+            for plain in _held(run):
+                yield plain, lambda *_, whole=whole: whole
 
 
 def hidden_spans(text: str) -> list[Span]:
-    """Secrets under layers of encoding, at the encoded characters of the text, as kinds ``decoded_<kind>``."""
+    """Secrets under layers of encoding, at the encoded characters of the text, as kinds ``decoded_<kind>``.
+
+    Layers may be of any size and depth. Only compressed data inside base64 that is itself inside compressed data is
+    read no further than the end of its block.
+    """
     found: set[Span] = set()
-    work, seen, left = [(text, None)], {text}, LAYER_LIMIT
+    seen: set[tuple[bytes, int, int]] = set()
+    work = [_unwrapped(text, lambda start, end: (start, end))]
     while work:
-        layer, place = work.pop()
-        for start, end, plain in _unwrapped(layer, left):
-            start, end = place or (start, end)
-            if plain is None or len(plain) > left:
-                found.add((start, end, "oversize"))
-            elif (plain, start) not in seen and plain != layer:
-                seen.add((plain, start))
-                left -= len(plain)
-                found.update((start, end, f"decoded_{kind}") for *_, kind in base_spans(plain))
-                work.append((plain, (start, end)))
+        plain, place = next(work[-1], (None, None))
+        if plain is None:
+            work.pop()
+        elif plain:
+            layer = (hashlib.blake2b(plain.encode("utf-8", "surrogatepass"), digest_size=16).digest(), *place(0, len(plain)))
+            if layer not in seen:
+                seen.add(layer)
+                for start, end, kind in base_spans(plain):
+                    first, last = place(start, end)
+                    if text[first:last] != plain[start:end]:
+                        found.add((first, last, f"decoded_{kind}"))
+                work.append(_unwrapped(plain, place))
     return sorted(found)
 
 
