@@ -7,7 +7,8 @@ sets are one node throughout, so exact copies cost no pairs.
 
 For the verification the nodes are dealt into cells, those of a crowd together, and the sets of two cells meet once for all
 pairs between them. So a set travels once for each cell that it has candidates in, and not once for each pair, and no table
-holds a row for each pair of a crowd: a task counts the links of its nodes and names a partner for each.
+holds a row for each pair of a crowd: a task counts the links of its nodes and names a partner for each. Before the sets
+travel, wider sketches do, which tell large sets apart too; only nodes that still have a possible partner send their set.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from cardledger.llm.words import mix, pieces, shingle_sets
 from cardledger.session import materialize
 
 SKETCH = ("p0", "p1", "p2", "p3")
+# Longs of the wider sketch.
+WIDE = 32
 CELL = 400
 # Nodes at a key up to which their pairs are listed.
 FEW = 16
@@ -41,6 +44,13 @@ def _sketch(elements: np.ndarray) -> list[int]:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
+def _wide_sketch(elements: np.ndarray) -> np.ndarray:
+    """As ``_sketch``, with 64 * WIDE buckets."""
+    buckets = 64 * WIDE
+    odd = np.bincount((mix(elements ^ _SKETCH_SALT) % np.uint64(buckets)).astype(np.int64), minlength=buckets) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _node(elements: np.ndarray) -> int:
     """One number for a set, the same for equal sets and zero for none."""
     return int(np.sum(mix(elements + np.uint64(1))).view(np.int64)) if len(elements) else 0
@@ -76,6 +86,17 @@ def _keys(percent: int, words: int):
     return run
 
 
+def _wide_sketches(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in pieces(batch.column(0)):
+                found = [(_node(s), len(s), _wide_sketch(s)) for s in shingle_sets(batch.column(0).slice(rows.start, rows.stop - rows.start), words)]
+                nodes, sizes, sketches = zip(*found, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))], ["node", "size", "sketch"])
+
+    return run
+
+
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,27 +119,41 @@ def _may_link(percent: int) -> Column:
 
 
 def _candidates(members: pd.DataFrame, tasks: pd.DataFrame, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs to verify, as positions in ``members``: those listed, and all between crowded cells that sizes and sketches allow."""
-    listed = tasks[tasks["x_node"].notna()]
-    place = pd.Index(members["node"])
-    left = [place.get_indexer(listed["x_node"].astype(np.int64))]
-    right = [place.get_indexer(listed["y_node"].astype(np.int64))]
-    sizes = members["elements"].map(len).to_numpy(np.int64)
-    sketches = members[list(SKETCH)].to_numpy(np.int64)
-    cells = members["cell"].to_numpy()
+    """The pairs that sizes and sketches allow, as positions in ``members``: of those listed, and of all between crowded cells."""
+    sizes, cells = members["size"].to_numpy(np.int64), members["cell"].to_numpy()
+    sketches = np.array(members["sketch"].tolist(), np.int64).reshape(len(members), WIDE)
+
+    def allowed(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        apart = np.bitwise_count((sketches[x] ^ sketches[y]).view(np.uint64)).sum(1, dtype=np.int64)
+        near = 100 * np.minimum(sizes[x], sizes[y]) >= percent * np.maximum(sizes[x], sizes[y])
+        return near & ((100 + percent) * apart <= (100 - percent) * (sizes[x] + sizes[y]))
+
+    listed, place = tasks[tasks["x_node"].notna()], pd.Index(members["node"])
+    x, y = (place.get_indexer(listed[c].astype(np.int64)) for c in ("x_node", "y_node"))
+    here = (x >= 0) & (y >= 0)
+    x, y = x[here], y[here]
+    fit = allowed(x, y)
+    left, right = [x[fit]], [y[fit]]
     for a, b in tasks.loc[tasks["x_node"].isna(), ["a", "b"]].itertuples(index=False):
         x, y = np.flatnonzero(cells == a), np.flatnonzero(cells == b)
         for one in x:
             others = y[y > one] if a == b else y
-            total = sizes[one] + sizes[others]
-            apart = np.bitwise_count((sketches[one] ^ sketches[others]).view(np.uint64)).sum(1, dtype=np.int64)
-            near = 100 * np.minimum(sizes[one], sizes[others]) >= percent * np.maximum(sizes[one], sizes[others])
-            others = others[near & ((100 + percent) * apart <= (100 - percent) * total)]
+            others = others[allowed(np.full(len(others), one), others)]
             left.append(np.full(len(others), one))
             right.append(others)
     return np.concatenate(left), np.concatenate(right)
 
 
+def _with_partners(percent: int):
+    """The members of a unit of work that may have a link there."""
+
+    def run(members: pd.DataFrame, tasks: pd.DataFrame) -> pd.DataFrame:
+        members = members.drop_duplicates("node", ignore_index=True)
+        return members.loc[np.unique(np.concatenate(_candidates(members, tasks, percent))), ["unit", "node"]]
+
+    return run
+
+
 def _verify(percent: int):
     def run(members: pd.DataFrame, tasks: pd.DataFrame) -> pd.DataFrame:
         members = members.drop_duplicates("node", ignore_index=True)
@@ -200,11 +235,17 @@ def _links(shared: DataFrame, nodes: DataFrame, source: DataFrame, percent: int,
     sides = whole.select(F.xxhash64("a", "b").alias("unit"), F.explode(F.array("a", "b")).alias("cell"))
     members = materialize(of_pairs.unionByName(sides.join(homes.select("cell", "node"), "cell").select("unit", "node")).distinct())
 
-    wanted = members.select("node").distinct().join(homes, "node").select(F.col("first_doc").alias("doc_id")).distinct()
-    texts = source.join(light(wanted), "doc_id", "left_semi").select("text")
-    sets = texts.mapInArrow(_sets(words), "node long, elements array<long>")
-    described = sets.join(homes.select("node", "cell", "copies", *SKETCH), "node")
-    both = members.join(described, "node").groupBy("unit").cogroup(tasks.groupBy("unit"))
+    def texts(wanted: DataFrame) -> DataFrame:
+        firsts = wanted.select("node").distinct().join(homes, "node").select(F.col("first_doc").alias("doc_id")).distinct()
+        return source.join(light(firsts), "doc_id", "left_semi").select("text")
+
+    sketches = texts(members).mapInArrow(_wide_sketches(words), "node long, size long, sketch array<long>")
+    sketches = materialize(sketches.join(homes.select("node", "cell", "copies"), "node"))
+    near = members.join(sketches, "node").groupBy("unit").cogroup(tasks.groupBy("unit"))
+    members = materialize(near.applyInPandas(_with_partners(percent), "unit long, node long"))
+
+    sets = texts(members).mapInArrow(_sets(words), "node long, elements array<long>")
+    both = members.join(sets.join(sketches, "node"), "node").groupBy("unit").cogroup(tasks.groupBy("unit"))
     return materialize(both.applyInPandas(_verify(percent), "node long, partner long, near long"))
 
 
