@@ -37,7 +37,6 @@ WORDS_BEFORE = r"(?i)\b(?:phone|tel|telephone|mobile|cell|fax|call|ring|text|con
 # What proposals are that are no personal data, by the words before them and by their form.
 OTHERS_BEFORE = r"(?i)\b(?:order|invoice|ref|reference|no|nr|number|id|isbn|issn|doi|version|page|case|ticket|item|sku|code|tracking|serial|batch|lot)\b[\s.:#]*$"
 OTHER_FORMS = r"^(?:[12][0-9]{3}([-/.])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([-/.])[0-3]?[0-9]\2[12][0-9]{3})(?![0-9])|^[12][0-9]{3} ?[-/] ?[12][0-9]{3}$|^[^@]*@[^.]*$"
-SAMPLE = 20_000
 PRECISION = 0.95
 FEATURES = ("chars", "digits", "letters", "separators", "groups", "first_group", "last_group", "dots", "luhn", "octets", "word_before", "word_after", "named_before")
 
@@ -161,29 +160,37 @@ def _with_features(proposals: DataFrame) -> DataFrame:
         "word_after": F.regexp_like("after", F.lit(r"^\s*\w")),
         "named_before": F.regexp_like("before", F.lit(WORDS_BEFORE)),
     }
-    kept = proposals.select("*", *[F.coalesce(v.cast("double"), F.lit(0.0)).alias(n) for n, v in values.items()])
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(kept)
+    return proposals.select("*", *[F.coalesce(v.cast("double"), F.lit(0.0)).alias(n) for n, v in values.items()])
+
+
+def _counted(examples: DataFrame) -> DataFrame:
+    """All examples as their distinct FEATURES, label and `held` (kept from training), with how many have them as `weight`.
+
+    There are far fewer of these than examples. They are sorted, so that the same documents always give the same trees.
+    """
+    held = (F.pmod(F.xxhash64("match"), F.lit(4)) == 0).alias("held")
+    alike = _with_features(examples).groupBy(*FEATURES, "label", held).agg(F.count("*").cast("double").alias("weight"))
+    return alike.orderBy(*FEATURES, "label", "held")
 
 
 def _accepted(proposals: DataFrame) -> DataFrame:
     """The proposals that the trees take for personal data although no rule knows them."""
-    examples = _with_features(_examples(proposals))
-    by_hash = F.xxhash64("doc_id", "start", "match", "before", "after")
-    sample = materialize(examples.orderBy(by_hash).limit(SAMPLE).select("features", "label", F.xxhash64("match").alias("hash")))
-    held = F.pmod("hash", F.lit(4)) == 0
-    classes = sample.filter(~held).groupBy("label").count().collect()
-    if len(classes) < 2:
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    examples = materialize(vectors.transform(_counted(_examples(proposals))).select("features", "label", "held", "weight"))
+    if examples.filter("NOT held").select("label").distinct().count() < 2:
         return proposals.limit(0)
-    model = GBTClassifier(maxIter=12, maxDepth=3, seed=5).fit(sample.filter(~held))
+    model = GBTClassifier(maxIter=12, maxDepth=3, seed=5, weightCol="weight").fit(examples.filter("NOT held"))
     sure = vector_to_array("probability")[1]
-    bins = model.transform(sample.filter(held)).groupBy(F.floor(sure * 50).alias("bin")).agg(F.count("*").alias("n"), F.sum("label").alias("right")).collect()
+    bins = model.transform(examples.filter("held")).groupBy(F.floor(sure * 50).alias("bin"))
+    bins = bins.agg(F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("right")).collect()
     least, n, right = 1.01, 0, 0.0
     for row in sorted(bins, key=lambda row: -row.bin):
         n, right = n + row.n, right + row.right
         if right < PRECISION * n:
             break
         least = row.bin / 50
-    return model.transform(_with_features(proposals.filter("label IS NULL AND NOT known"))).filter(sure >= F.greatest(F.lit(least), F.lit(0.5)))
+    open_ones = vectors.transform(_with_features(proposals.filter("label IS NULL AND NOT known")))
+    return model.transform(open_ones).filter(sure >= F.greatest(F.lit(least), F.lit(0.5)))
 
 
 def _listed(spans: Column) -> Column:
@@ -195,7 +202,7 @@ def find(documents: DataFrame) -> DataFrame:
 
     spans lists kind:start:end by start, in code points with the end exclusive: those of the fixed rules, and the further
     ones that the trees select, as kinds ``likely_<kind>``. Counts and digest are of the rules' spans alone. Null and
-    empty texts have none. The trees learn from SAMPLE examples at most, and add nothing where the documents hold none of
+    empty texts have none. The trees learn from all examples in the documents, and add nothing where these hold none of
     either sort.
     """
     text = F.coalesce("text", F.lit(""))
