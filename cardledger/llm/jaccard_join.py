@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.llm import segments
@@ -263,10 +263,10 @@ def linked_texts(documents: DataFrame, percent: int = 80, words: int = 5) -> tup
     described = features.filter("size > 0").groupBy("node")
     firsts = [F.min("doc_id").alias("first_doc"), F.count("doc_id").alias("copies")]
     nodes = light(described.agg(*firsts, *[F.min(c).alias(c) for c in ("size", *SKETCH)]))
-    # Keys outnumber the documents by far and most occur once. They are derived again where needed rather than stored.
+    # Keys outnumber the documents by far and most occur once. So they are derived and shuffled once, and counted where they arrive.
     keyed = source.filter("doc_id IS NOT NULL").mapInArrow(_keys(percent, words), "key long, doc_id long")
-    met = keyed.groupBy("key").count().filter("count > 1").select("key")
-    shared = keyed.join(met, "key", "left_semi").join(features.filter("size > 0").select("doc_id", "node"), "doc_id")
+    met = keyed.withColumn("rows", F.count("*").over(Window.partitionBy("key"))).filter("rows > 1").drop("rows")
+    shared = met.join(features.filter("size > 0").select("doc_id", "node"), "doc_id")
     links = _links(materialize(shared.select("key", "node").distinct()), nodes, source, percent, words)
     rows = features.select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("node")).alias("node"))
     return rows.join(nodes.select("node", "first_doc", "copies"), "node", "left"), links

@@ -1,6 +1,7 @@
 """Deduplication, search, decontamination and encoding against brute force on small rows built here."""
 
 import os
+import uuid
 
 import numpy as np
 import pytest
@@ -53,6 +54,27 @@ def test_groups_of_rows_without_id_and_of_no_rows(spark):
     assert jaccard_join.keep_one_per_group(frame).count() == 3
 
 
+def test_each_text_yields_its_keys_once(spark, scratch, monkeypatch):
+    derive = jaccard_join._keys
+
+    def counted(percent, words):
+        def run(batches):
+            def noted():
+                for batch in batches:
+                    with open(os.path.join(scratch, uuid.uuid4().hex), "w") as note:
+                        note.write(str(batch.num_rows))
+                    yield batch
+
+            yield from derive(percent, words)(noted())
+
+        return run
+
+    monkeypatch.setattr(jaccard_join, "_keys", counted)
+    rows = [(i, f"a b c d e f g{i // 2}") for i in range(10)]
+    assert jaccard_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).count() == 10
+    assert sum(int(open(os.path.join(scratch, name)).read()) for name in os.listdir(scratch)) == 10
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 140)] + [(5, 5), (None, 3)]
     found = {r.node: r.root for r in graph.components(spark.createDataFrame(links, "a long, b long")).collect()}
