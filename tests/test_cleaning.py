@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardledger import schemas
 from cardledger.functions import cleaning as C
 from cardledger.operators import clean
+from cardledger.session import small_methods
 
 
 def one_column(spark, values):
@@ -116,3 +117,12 @@ def test_numbers_beyond_every_type_are_errors_not_missing(spark):
 def test_oversized_instalment_is_an_error(spark):
     with pytest.raises(Exception, match="too large"):
         apply(spark, ["40000/2"], lambda c: C.instalment_part(c, 1))
+
+
+def test_small_methods_hold_for_the_queries_inside_only(spark):
+    limit = lambda: spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    before = limit()
+    with pytest.raises(ValueError), small_methods(spark):
+        assert limit() == "8000"
+        raise ValueError
+    assert limit() == before
