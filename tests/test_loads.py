@@ -1,5 +1,6 @@
 """Load runs on the landing tables: upserts, audit, incremental resumption, failed loads."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -63,6 +64,15 @@ def test_checks_after_load(spark, folder):
     assert counts["fato_transacao"] == loaded
 
 
+def test_dimensions_of_a_load_are_stored_before_they_are_used(spark, folder):
+    state = landing.read_stored_state(spark, folder)
+    kept = clean.kept(clean.stage(landing.read_lines(spark, folder)))
+    star = load.build_star(kept, load.stored_dimensions(state, None), 1, 0, dt.datetime(2025, 1, 1))
+    for table in (star.dates, star.holders, star.categories, star.merchants):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "Union" not in plan
+
+
 def test_incremental_load_resumes_and_then_loads_nothing(spark, folder, scratch):
     land = landing.read_landing(spark, folder)
     state = landing.read_stored_state(spark, folder)
