@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from cardledger.operators import dimensions as D
 from cardledger.operators import keys
+from cardledger.session import small_scans
 
 
 def test_number_rows_is_gapless_and_ordered(spark):
@@ -66,3 +67,15 @@ def test_missing_card_digits_match_missing_digits(spark):
     for limit in (100, 0):
         found = keys.lookup(fact, dim, key, "id", broadcast_rows=limit).collect()
         assert sorted(r.id for r in found) == sorted(ids[r] for r in rows)
+
+
+def test_a_large_file_is_read_in_small_tasks(spark, scratch):
+    path = f"{scratch}/numbers"
+    numbers = spark.range(0, 6_000_000, 1, 1).select(F.rand(1).alias("x"))
+    numbers.write.option("parquet.block.size", 1 << 20).parquet(path)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with small_scans(spark):
+        tasks = spark.read.parquet(path).rdd.getNumPartitions()
+    assert tasks >= 6
+    assert spark.read.parquet(path).rdd.getNumPartitions() < tasks
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
