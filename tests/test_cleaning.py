@@ -126,3 +126,14 @@ def test_small_methods_hold_for_the_queries_inside_only(spark):
         assert limit() == "8000"
         raise ValueError
     assert limit() == before
+
+
+def test_filtering_staged_lines_computes_no_value_twice(spark):
+    lines = spark.createDataFrame([], schemas.STATEMENT_LINE)
+    plan = clean.kept(clean.stage(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("d/M/yyyy") == 1
+
+
+def test_white_space_of_any_kind_is_trimmed_at_either_end(spark):
+    texts = ["a b", " a", "a\u3000", "\u00a0a\x1f", "\u00e9", "\u00e9 ", "", " ", "~", "\x7f", "a\t", None]
+    assert apply(spark, texts, C.trim_space) == [t and t.strip() for t in texts]
